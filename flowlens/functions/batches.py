@@ -16,6 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType, _parse_datatype_string
 
 
+# Python workers are forked from a daemon: a threaded BLAS pool started before the fork can
+# deadlock on large products, and Spark already runs one task per core. Workers of these kernels
+# therefore run single-threaded BLAS (PySpark starts a separate daemon for this environment).
+SINGLE_THREAD_ENV = {"OPENBLAS_NUM_THREADS": "1", "OMP_NUM_THREADS": "1", "MKL_NUM_THREADS": "1"}
+
+
+def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Matrix product of two 2-D arrays (single-threaded BLAS inside workers)."""
+    return a @ b
+
+
 def _to_numpy(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
         n = len(column)
@@ -46,6 +57,8 @@ def map_batches(df: DataFrame, kernel: Callable[[dict], dict], schema: str | Str
     from flowlens.session import ship_package
 
     ship_package(df.sparkSession)
+    for key, value in SINGLE_THREAD_ENV.items():
+        df.sparkSession.sparkContext.environment.setdefault(key, value)
     out_schema = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
     source = df.select(*columns) if columns else df
 

@@ -223,8 +223,9 @@ def feature_distances(spark: SparkSession, root: str, k: int = 16) -> DataFrame:
     return spark.createDataFrame(rows, "feature_a string, feature_b string, distance double, rank int")
 
 
-def quartile_bins(spark: SparkSession, root: str) -> DataFrame:
-    """Quartile bins of each model input feature over the training flows: bounds, size, mean, stddev."""
+def bin_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Quartile bins of each model input feature over the training flows, with bounds, size,
+    mean, population stddev and the smallest and largest value inside each bin."""
     names = top15(spark, root)
     train = bernoulli_split(spark, root).where(F.col("split") == "train").select("row_id")
     x = model_inputs(spark, root).join(train, "row_id")
@@ -235,13 +236,19 @@ def quartile_bins(spark: SparkSession, root: str) -> DataFrame:
         "bin", F.when(F.col("v") <= F.col("q1"), 0).when(F.col("v") <= F.col("q2"), 1)
         .when(F.col("v") <= F.col("q3"), 2).otherwise(3))
     stats = binned.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean"),
-                                                 F.stddev_pop("v").alias("stddev"))
+                                                 F.stddev_pop("v").alias("stddev"), F.min("v").alias("vmin"),
+                                                 F.max("v").alias("vmax"))
     grid = bounds.select("feature", "q1", "q2", "q3", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("bin"))
     lower = F.element_at(F.array(F.lit(None).cast("double"), F.col("q1"), F.col("q2"), F.col("q3")), F.col("bin") + 1)
     upper = F.element_at(F.array(F.col("q1"), F.col("q2"), F.col("q3"), F.lit(None).cast("double")), F.col("bin") + 1)
     return (grid.join(stats, ["feature", "bin"], "left")
             .select("feature", F.col("bin").cast("int"), lower.alias("lower"), upper.alias("upper"),
-                    F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"), "mean", "stddev"))
+                    F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"), "mean", "stddev", "vmin", "vmax"))
+
+
+def quartile_bins(spark: SparkSession, root: str) -> DataFrame:
+    """Quartile bins of each model input feature over the training flows: bounds, size, mean, stddev."""
+    return bin_statistics(spark, root).select("feature", "bin", "lower", "upper", "rows", "mean", "stddev")
 
 
 def random_fourier_features(spark: SparkSession, root: str, components: int = 100, gamma: float = 1.0,

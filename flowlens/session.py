@@ -46,6 +46,8 @@ def build_session(master: str = "local[*]", app: str = "flowlens", shuffle_parti
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
