@@ -38,7 +38,7 @@ def sample_exact(df: DataFrame, fraction: float, seed: int = 0, key: str = "row_
     else:
         ranked = ranked.withColumn("_n", F.lit(df.count()))
     keep = F.col("_pos") <= F.floor(F.lit(fraction) * F.col("_n") + F.lit(0.5))
-    return ranked.where(keep).drop("_u", "_pos", "_n")
+    return ranked.where(keep).select(*df.columns)
 
 
 def bernoulli_split(df: DataFrame, p: float = 0.7, seed: int = 42, key: str = "row_id",

@@ -261,3 +261,88 @@ def random_fourier_features(spark: SparkSession, root: str, components: int = 10
 
 def rff_matrix(dim: int, components: int = 100, gamma: float = 1.0, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     return feat.rff_parameters(dim, components, gamma, seed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states, over the input tables registered as views, what the job of the same
+# name returns; tests compare the jobs with them.
+
+def _draw_sql(key: str, purpose: str, seed: int) -> str:
+    return (f"(('0x' || substr(md5(CAST({key} AS VARCHAR) || ':{purpose}:{seed}'), 1, 13))::BIGINT"
+            f" / 4503599627370496.0)")
+
+
+REPAIRED_LABEL_SQL = (
+    "CASE WHEN starts_with(regexp_replace(label, '^\\s+|\\s+$', '', 'g'), 'Web Attack') "
+    "THEN regexp_replace(regexp_replace(label, '^\\s+|\\s+$', '', 'g'), '^Web Attack[^\\pL\\pN]+', 'Web Attack - ') "
+    "ELSE regexp_replace(label, '^\\s+|\\s+$', '', 'g') END")
+
+LABEL_REPAIRS_SQL = f"""
+SELECT label AS raw_label, {REPAIRED_LABEL_SQL} AS repaired, count(*) AS rows
+FROM cic_flows WHERE label IS NOT NULL GROUP BY label
+"""
+
+ATTACK_FAMILIES_SQL = f"""
+WITH lm AS (SELECT DISTINCT raw_label, family, class_id FROM label_map WHERE dataset = 'cicids'),
+r AS (SELECT row_id, {REPAIRED_LABEL_SQL} AS label FROM cic_flows)
+SELECT r.row_id, coalesce(lm.family, r.label) AS family, lm.class_id
+FROM r LEFT JOIN lm ON lm.raw_label = r.label
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH f AS ({ATTACK_FAMILIES_SQL}), c AS (SELECT class_id, count(*) AS rows FROM f WHERE class_id IS NOT NULL GROUP BY 1)
+SELECT class_id, rows, (SELECT sum(rows) FROM c) / ((SELECT count(*) FROM c) * rows) AS weight FROM c
+"""
+
+SHUFFLE_POSITIONS_SQL = f"""
+SELECT row_id, row_number() OVER (ORDER BY {_draw_sql('row_id', 'shuffle', 0)}, row_id) AS position FROM cic_flows
+"""
+
+SLICE_ROWS_SQL = f"""
+SELECT row_id, position FROM ({SHUFFLE_POSITIONS_SQL}) WHERE position - 1 >= 0 AND position - 1 < 500
+"""
+
+BERNOULLI_SPLIT_SQL = f"""
+SELECT row_id, CASE WHEN {_draw_sql('row_id', 'split', 42)} <= 0.7 THEN 'train' ELSE 'test' END AS split FROM cic_flows
+"""
+
+EXACT_SPLIT_SQL = f"""
+WITH r AS (SELECT row_id, row_number() OVER (ORDER BY {_draw_sql('row_id', 'exact_split', 0)}, row_id) AS p,
+                  count(*) OVER () AS n FROM cic_flows)
+SELECT row_id, CASE WHEN p <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r
+"""
+
+SAMPLE_FRACTION_SQL = f"""
+WITH r AS (SELECT row_id, capture, label, row_number() OVER (ORDER BY {_draw_sql('row_id', 'sample', 0)}, row_id) AS p,
+                  count(*) OVER () AS n FROM cic_flows)
+SELECT row_id, capture, label FROM r WHERE p <= floor(0.2 * n + 0.5)
+"""
+
+SAMPLE_PER_CAPTURE_SQL = f"""
+WITH r AS (SELECT row_id, capture, label,
+                  row_number() OVER (PARTITION BY capture ORDER BY {_draw_sql('row_id', 'capture_sample', 0)}, row_id) AS p,
+                  count(*) OVER (PARTITION BY capture) AS n FROM cic_flows)
+SELECT row_id, capture, label FROM r WHERE p <= floor(0.1 * n + 0.5)
+"""
+
+VALIDATION_HOLDOUT_SQL = f"""
+WITH t AS (SELECT row_id FROM ({BERNOULLI_SPLIT_SQL}) WHERE split = 'train'),
+r AS (SELECT row_id, row_number() OVER (ORDER BY {_draw_sql('row_id', 'shuffle', 0)}, row_id) AS p,
+             count(*) OVER () AS m FROM t)
+SELECT row_id, CASE WHEN p <= floor(0.8 * m) THEN 'fit' ELSE 'validation' END AS role FROM r
+"""
+
+STRATIFIED_FOLDS_SQL = f"""
+WITH f AS (SELECT row_id, class_id FROM ({ATTACK_FAMILIES_SQL}) WHERE class_id IS NOT NULL),
+x AS (SELECT f.*, r.repeat FROM f CROSS JOIN (SELECT unnest([0, 1, 2]) AS repeat) r)
+SELECT repeat, row_id, class_id,
+       (row_number() OVER (PARTITION BY repeat, class_id
+            ORDER BY (('0x' || substr(md5(CAST(row_id AS VARCHAR) || ':fold:' || repeat || ':0'), 1, 13))::BIGINT), row_id) - 1) % 10 AS fold
+FROM x
+"""
+
+FACTORIZE_SQL = f"""
+WITH f AS (SELECT row_id, family, {_draw_sql('row_id', 'shuffle', 0)} AS u FROM ({ATTACK_FAMILIES_SQL}) WHERE family IS NOT NULL),
+firsts AS (SELECT family, arg_min(row_id, (u, row_id)) AS first_row_id, min((u, row_id)) AS k FROM f GROUP BY family)
+SELECT family, (row_number() OVER (ORDER BY k) - 1) AS code, first_row_id FROM firsts
+"""
