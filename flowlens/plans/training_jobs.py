@@ -245,3 +245,32 @@ def cic_forest_benchmark(spark: SparkSession, root: str, trees: int = 100, depth
     spark.createDataFrame([(fit_seconds, predict_seconds)], "fit_seconds double, predict_seconds double").write.parquet(
         f"{out}/timings")
     return detection_report(scored, names)
+
+
+def cross_validate(spark: SparkSession, root: str, folds: int = 10, repeats: int = 3, parallel: int = 3) -> DataFrame:
+    """Accuracy of boosted trees (as in ``fit_boosted_trees``) on each fold of each repeat of the
+    class-balanced folds, trained on the other folds of that repeat; all prepared rows are used."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    out = job_dir(spark, "cross_validate")
+    prepared = lab_flows.write_prepared_splits(spark, root, out).select("row_id", "label_id", "features")
+    assigned = sampling.stratified_folds(prepared.select("row_id", F.col("label_id").alias("class_id")),
+                                         folds=folds, repeats=repeats)
+    rows = prepared.join(assigned.select("repeat", "row_id", "fold"), "row_id").cache()
+
+    def one(task):
+        r, k = task
+        part = rows.where(F.col("repeat") == r)
+        models = tr.fit_boosted(part.where(F.col("fold") != k).select("row_id", "label_id", "features"), CLASSES)
+        held = part.where(F.col("fold") == k).select("row_id", "label_id", "features")
+        scored = tr.stacked_scores(models, held, CLASSES)
+        res = scored.agg(F.count(F.lit(1)).alias("n"),
+                         F.avg((F.col("prediction") == F.col("label_id")).cast("double")).alias("acc")).first()
+        return (r, k, int(res["n"]), float(res["acc"]) if res["acc"] is not None else None)
+
+    tasks = [(r, k) for r in range(repeats) for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        results = list(pool.map(one, tasks))
+    table = spark.createDataFrame(results, "repeat int, fold int, test_rows long, accuracy double")
+    table.write.parquet(f"{out}/accuracy")
+    return spark.read.parquet(f"{out}/accuracy")
