@@ -48,6 +48,6 @@ def gaussian(key, purpose: str, seed: int | str = 0) -> Column:
 
 
 def uniform_sql(key_sql: str, purpose: str, seed: int | str = 0) -> str:
-    """DuckDB expression of the same draw, used by reference SQL."""
+    """DuckDB expression of the same draw, used by expected-result SQL."""
     return (f"(('0x' || substr(md5(CAST({key_sql} AS VARCHAR) || ':{purpose}:{seed}'), 1, 13))::BIGINT"
             f" / 4503599627370496.0)")

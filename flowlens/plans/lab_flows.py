@@ -263,7 +263,7 @@ def rff_matrix(dim: int, components: int = 100, gamma: float = 1.0, seed: int =
     return feat.rff_parameters(dim, components, gamma, seed)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 # Each statement states, over the input tables registered as views, what the job of the same
 # name returns; tests compare the jobs with them.
 
