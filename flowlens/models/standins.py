@@ -107,9 +107,13 @@ def load_forest(spark: SparkSession, root: str, features: Sequence[str], model:
         rgt = np.zeros(size, dtype=np.int64)
         cov = np.zeros(size)
         val = np.zeros((size, n_classes))
+        present = {r["node_id"] for r in nodes}
         for r in nodes:
             i = r["node_id"]
-            if r["feature"] is not None:
+            # a split needs a known feature, a threshold and both children; otherwise the node
+            # ends the path and its own (cover-weighted) value is used
+            if (r["feature"] in index and r["threshold"] is not None and r["left_child"] in present
+                    and r["right_child"] in present):
                 feat[i] = index[r["feature"]]
                 thr[i] = r["threshold"]
                 lft[i] = r["left_child"]
