@@ -47,6 +47,16 @@ def _to_arrow(values, field) -> pa.Array:
     return pa.array(values)
 
 
+def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """Hash-partition rows over the cluster's default parallelism when the input has fewer
+    partitions than that (a small file is one partition); large inputs are left as they are.
+    Used before compute-heavy kernels, where one task per core matters more than the shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def map_batches(df: DataFrame, kernel: Callable[[dict], dict], schema: str | StructType,
                 columns: Sequence[str] | None = None) -> DataFrame:
     """Run ``kernel(batch) -> columns`` over Arrow batches of ``df[columns]``.

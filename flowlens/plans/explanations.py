@@ -16,7 +16,7 @@ from flowlens.explain import gradients as grad
 from flowlens.explain import quality, summaries
 from flowlens.explain.surrogates import BinnedLime, CoalitionShap, MaskLime
 from flowlens.explain.trees import PathShap, interventional_values
-from flowlens.functions.batches import map_batches
+from flowlens.functions.batches import map_batches, spread
 from flowlens.models import standins
 from flowlens.plans import lab_flows
 from flowlens.session import job_dir
@@ -28,7 +28,7 @@ ATTR_BASE = ATTR + ", base_value double"
 
 def _context(spark: SparkSession, root: str):
     names = lab_flows.top15(spark, root)
-    return names, lab_flows.model_inputs(spark, root)
+    return names, spread(lab_flows.model_inputs(spark, root))
 
 
 def _long(names, row_ids, cls, x, attr, base=None) -> dict:
