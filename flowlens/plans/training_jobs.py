@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.batches import spread
 from flowlens.functions.hashing import uniform
 from flowlens.models import training as tr
 from flowlens.operators import features as feat
@@ -29,8 +30,8 @@ CLASSES = 7  # lab families
 
 def _splits(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     prepared = lab_flows.write_prepared_splits(spark, root, out_dir)
-    train = prepared.where(F.col("split") == "train").select("row_id", "label_id", "features").cache()
-    test = prepared.where(F.col("split") == "test").select("row_id", "label_id", "features").cache()
+    train = spread(prepared.where(F.col("split") == "train").select("row_id", "label_id", "features")).cache()
+    test = spread(prepared.where(F.col("split") == "test").select("row_id", "label_id", "features")).cache()
     return train, test
 
 
@@ -232,8 +233,8 @@ def cic_forest_benchmark(spark: SparkSession, root: str, trees: int = 100, depth
         "row_id", "split", F.col("class_id").alias("label_id"), F.array(*features).alias("features"))
     prepared.write.partitionBy("split").parquet(f"{out}/prepared")
     stored = spark.read.parquet(f"{out}/prepared")
-    train = stored.where(F.col("split") == "train").select("row_id", "label_id", "features").cache()
-    test = stored.where(F.col("split") == "test").select("row_id", "label_id", "features").cache()
+    train = spread(stored.where(F.col("split") == "train").select("row_id", "label_id", "features")).cache()
+    test = spread(stored.where(F.col("split") == "test").select("row_id", "label_id", "features")).cache()
     started = time.time()
     model = tr.fit_forest(train, CLASSES, trees=trees, depth=depth)
     fit_seconds = time.time() - started
