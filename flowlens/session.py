@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import uuid
 import zipfile
 
@@ -18,22 +18,44 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application), as --py-files would."""
+    """Make this package importable in Python workers (once per application), as --py-files would.
+
+    The archive is written under the shared checkpoint folder, so every executor can fetch it.
+    """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="flowlens-pkg-"), "flowlens.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{checkpoint_root(spark)}/flowlens/package/{uuid.uuid4().hex}/flowlens.zip"
+    _write_bytes(spark, target, buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
 
+def _write_bytes(spark: SparkSession, target: str, data: bytes) -> None:
+    """Write a small file to a local or Hadoop-compatible path."""
+    if target.startswith("file:") or "://" not in target:
+        local = target[len("file:"):] if target.startswith("file:") else target
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as fh:
+            fh.write(data)
+        return
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
 def build_session(master: str = "local[*]", app: str = "flowlens", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume: UTC time, AQE, Arrow."""
