@@ -39,7 +39,8 @@ _VALUES = seeds(256, 1000)[LOWER]
 
 
 @functools.lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, both modulo 2^64."""
     base = 0xD6E8FEB86659FD93
     up = np.full(size, base, np.uint64)
     down = np.full(size, pow(base, -1, 1 << 64), np.uint64)
@@ -70,7 +71,7 @@ class Words:
         """One 64-bit hash per word."""
         if not len(self):
             return np.zeros(0, np.uint64)
-        up, down = _powers(1 << int(len(self.data)).bit_length())
+        up, down = powers(1 << int(len(self.data)).bit_length())
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_VALUES[self.data] * up[:len(self.data)], out=total[1:])
         lengths = (self.ends - self.starts).astype(np.uint64)
