@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.batches import map_texts
@@ -103,15 +103,18 @@ def best_paths(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
     return out
 
 
+def _runs(word: str, size: int) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.length(word) - (size - 1)), lambda i: F.substring(word, i, size))
+
+
 def fit_language_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from documents with text and lang; about ``sample`` of them at most."""
     chosen = bounded_sample(docs.select("text", "lang").dropna(), "text", sample)
     words = (chosen.select("lang", F.explode(F.split(F.lower("text"), "[^\\p{L}]+")).alias("word")).where("word != ''")
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
     words = words.select("lang", "n", F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"))
-    runs = [words.where(F.length("word") >= size).select("lang", "n", F.explode(F.transform(
-                F.sequence(F.lit(1), F.length("word") - (size - 1)),
-                lambda i, size=size: F.substring("word", i, size))).alias("run")) for size in RUN_LENGTHS]
+    runs = [words.where(F.length("word") >= size).select("lang", "n", F.explode(_runs("word", size)).alias("run"))
+            for size in RUN_LENGTHS]
     counted = functools.reduce(DataFrame.union, runs).groupBy("run").pivot("lang").agg(F.sum("n"))
     languages = counted.columns[1:]
     if not languages:
