@@ -173,7 +173,8 @@ def decision_list(rules: list[list[Condition]]) -> Column:
 def fit_quality_rules(docs: DataFrame) -> list[list[Condition]]:
     """Learn rules from labelled documents (doc_id, text, label: 1 for good) that pass the base checks."""
     measured = text_measures(docs).where("NOT base_failed")
-    rows = measured.orderBy("doc_id").select("label", *[F.expr(e).cast("double").alias(m) for m, e in MEASURES.items()]).collect()
+    rows = measured.select("doc_id", "label", *[F.expr(e).cast("double").alias(m) for m, e in MEASURES.items()]).collect()
+    rows.sort(key=lambda r: r.doc_id)
     return learn_rules({m: np.array([r[m] for r in rows]) for m in MEASURES}, np.array([r.label == 0 for r in rows], bool))
 
 
