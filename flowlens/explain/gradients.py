@@ -55,28 +55,35 @@ def integrated_gradients(net: DenseNet, x: np.ndarray, cls: np.ndarray, steps: i
     return x * total / steps
 
 
-def _noisy_gradients(net: DenseNet, x: np.ndarray, cls: np.ndarray, row_ids: np.ndarray, samples: int,
-                     noise: float, seed: int) -> np.ndarray:
-    """Gradients at x + ε for ``samples`` draws per row: shape (samples, n, d)."""
+def _noisy_moment(net: DenseNet, x: np.ndarray, cls: np.ndarray, row_ids: np.ndarray, samples: int,
+                  noise: float, seed: int, moment) -> np.ndarray:
+    """``moment`` over ``samples`` gradients at x + ε of every row. Each row draws from its own seed;
+    rows are taken in blocks that hold at most NOISY_VALUES numbers at once."""
     n, d = x.shape
-    eps = np.stack([np.random.default_rng([seed, int(r) & 0x7FFFFFFFFFFFFFFF]).normal(0.0, noise, size=(samples, d))
-                    for r in row_ids], axis=1)
-    grads = np.empty((samples, n, d))
-    for s in range(samples):
-        grads[s] = net.gradient(x + eps[s], cls)
-    return grads
+    out, block = np.empty((n, d)), max(1, NOISY_VALUES // (samples * max(d, 1)))
+    for start in range(0, n, block):
+        rows = slice(start, start + block)
+        eps = np.stack([np.random.default_rng([seed, int(r) & 0x7FFFFFFFFFFFFFFF]).normal(0.0, noise, size=(samples, d))
+                        for r in row_ids[rows]])
+        noisy = (x[rows, None, :] + eps).reshape(-1, d)
+        out[rows] = moment(net.gradient(noisy, np.repeat(cls[rows], samples)).reshape(-1, samples, d))
+    return out
+
+
+NOISY_VALUES = 2_000_000
 
 
 def smooth_grad(net, x, cls, row_ids, samples: int = 50, noise: float = 0.2, seed: int = 0) -> np.ndarray:
-    return _noisy_gradients(net, x, cls, row_ids, samples, noise, seed).mean(axis=0)
+    return _noisy_moment(net, x, cls, row_ids, samples, noise, seed, lambda g: g.mean(axis=1))
 
 
-def var_grad(net, x, cls, row_ids, samples: int = 50, noise: float = 0.2, seed: int = 0) -> np.ndarray:
-    return _noisy_gradients(net, x, cls, row_ids, samples, noise, seed).var(axis=0)
+def var_grad(net, x, cls, row_ids, samples: int = 1000, noise: float = 0.2, seed: int = 0) -> np.ndarray:
+    """Gradients are heavy-tailed, so their variance needs many more draws than their mean."""
+    return _noisy_moment(net, x, cls, row_ids, samples, noise, seed, lambda g: g.var(axis=1))
 
 
-def square_grad(net, x, cls, row_ids, samples: int = 50, noise: float = 0.2, seed: int = 0) -> np.ndarray:
-    return (_noisy_gradients(net, x, cls, row_ids, samples, noise, seed) ** 2).mean(axis=0)
+def square_grad(net, x, cls, row_ids, samples: int = 200, noise: float = 0.2, seed: int = 0) -> np.ndarray:
+    return _noisy_moment(net, x, cls, row_ids, samples, noise, seed, lambda g: (g ** 2).mean(axis=1))
 
 
 def deep_lift(net: DenseNet, x: np.ndarray, cls: np.ndarray, references: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

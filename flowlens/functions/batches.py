@@ -27,7 +27,7 @@ def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b
 
 
-def _to_numpy(column: pa.Array) -> np.ndarray:
+def to_numpy(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
         n = len(column)
         if n == 0:
@@ -76,7 +76,7 @@ def map_batches(df: DataFrame, kernel: Callable[[dict], dict], schema: str | Str
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            batch = {name: _to_numpy(rb.column(i)) for i, name in enumerate(rb.schema.names)}
+            batch = {name: to_numpy(rb.column(i)) for i, name in enumerate(rb.schema.names)}
             result = kernel(batch)
             arrays = [_to_arrow(result[f.name], f) for f in out_schema.fields]
             yield pa.RecordBatch.from_arrays(

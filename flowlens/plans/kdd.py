@@ -18,8 +18,8 @@ INDICATOR_PREFIX = {"protocol_type": "Protocol_type_", "service": "service_", "f
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    records, _ = kdd.parse_lines(read_table(spark, root, "kdd_lines"))
-    return records
+    """Parsed records, read from a stored table so that later steps don't parse again."""
+    return parse_kdd_lines(spark, root)
 
 
 def parse_kdd_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +35,8 @@ def parse_kdd_lines(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Valid rows, parsed columns and quarantined lines per file."""
-    records, quarantine = kdd.parse_lines(read_table(spark, root, "kdd_lines"))
+    out = job_dir(spark, "split_sizes")
+    records, quarantine = parse_kdd_lines(spark, root, out), spark.read.parquet(f"{out}/quarantine")
     ok = records.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
     bad = quarantine.groupBy("file").agg(F.count(F.lit(1)).alias("quarantined"))
     return ok.join(bad, "file", "full").select(
@@ -155,7 +156,8 @@ def _train_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def anova_f_scores(spark: SparkSession, root: str) -> DataFrame:
     """One-vs-rest ANOVA F of each numeric field for each of the five classes (train file)."""
-    rows = feat.one_vs_rest_f(_train_classes(spark, root), kdd.NUMERIC_FIELDS)
+    classes = {r["class_id"] for r in collect_small(label_map(spark, root, "nslkdd").select("class_id").distinct())}
+    rows = feat.one_vs_rest_f(_train_classes(spark, root), kdd.NUMERIC_FIELDS, classes=classes)
     return spark.createDataFrame(rows, "class_id int, feature string, f_score double")
 
 

@@ -152,14 +152,16 @@ def calibrate_margins(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
+# Hidden layer widths follow from the number of inputs d.
 NETWORK_PRESETS = {
-    "lab_dnn": {"hidden": [16, 16], "activation": "linear", "dropout": 0.0, "epochs": 5, "batch": 1024},
-    "mlp": {"hidden": [100], "activation": "relu", "dropout": 0.0, "epochs": 5, "batch": 200},
-    "framework_dnn": {"hidden": [128, 64], "activation": "relu", "dropout": 0.0, "epochs": 5, "batch": 32},
+    "lab_dnn": {"hidden": lambda d: [d + 1, d + 1], "activation": "linear", "dropout": 0.0, "epochs": 5, "batch": 1024, "lr": 1e-2},
+    "sensor_dnn": {"hidden": lambda d: [d + 1], "activation": "relu", "dropout": 0.1, "epochs": 5, "batch": 1024, "lr": 1e-2},
+    "mlp": {"hidden": lambda d: [100], "activation": "relu", "dropout": 0.0, "epochs": 200, "batch": 200},
+    "framework_dnn": {"hidden": lambda d: [128, 64], "activation": "relu", "dropout": 0.0, "epochs": 50, "batch": 32},
 }
 
 
-def train_network(train: DataFrame, dim: int, preset: str, holdout: bool = True):
+def train_network(train: DataFrame, dim: int, preset: str, holdout: bool = True, classes: int = CLASSES):
     cfg = NETWORK_PRESETS[preset]
     if holdout:
         roles = sampling.validation_holdout(train.select("row_id")).select("row_id", "role")
@@ -167,8 +169,8 @@ def train_network(train: DataFrame, dim: int, preset: str, holdout: bool = True)
         fit_rows, valid = tagged.where(F.col("role") == "fit").drop("role"), tagged.where(F.col("role") == "validation").drop("role")
     else:
         fit_rows, valid = train, None
-    return tr.fit_network(fit_rows.cache(), valid, [dim, *cfg["hidden"], CLASSES], cfg["activation"], cfg["dropout"],
-                          cfg["epochs"], cfg["batch"], lr=cfg.get("lr", 1e-2))
+    return tr.fit_network(fit_rows.cache(), valid, [dim, *cfg["hidden"](dim), classes], cfg["activation"], cfg["dropout"],
+                          cfg["epochs"], cfg["batch"], lr=cfg.get("lr", 1e-3))
 
 
 def fit_dense_network(spark: SparkSession, root: str) -> DataFrame:

@@ -54,8 +54,9 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (records, quarantine). Records keep line_id, file and line_no."""
     body = F.regexp_replace(F.col("line"), r"\r+$", "")
     parts = F.split(body, ",", -1)
-    staged = lines.select("line_id", "file", "line_no", body.alias("_body"), parts.alias("_parts"),
-                          F.size(parts).alias("_n"))
+    # A generator's output is computed once per line; a plain column would be copied into every check.
+    split = F.struct(body.alias("_body"), parts.alias("_parts"))
+    staged = lines.select("line_id", "file", "line_no", F.inline(F.array(split))).withColumn("_n", F.size("_parts"))
     checks = []
     for i, (name, kind) in enumerate(FIELDS):
         value = _field(F.col("_parts"), i)

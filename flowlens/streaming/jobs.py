@@ -76,9 +76,11 @@ def _latest_updates(spark: SparkSession, path: str, keys: list[str], values: lis
 
 def hourly_detection_counts(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
                             lateness: str = "2 days") -> StreamingQuery:
-    """Alarm counts per (detector, hour, predicted class), updated as deliveries arrive."""
-    stream = spark.readStream.schema(schema).parquet(source).where(F.col("probability").isNotNull())
-    counts = (stream.withWatermark("scored_at", lateness)
+    """Alarm counts per (detector, hour, predicted class), updated as deliveries arrive; a verdict_id
+    that arrives again within the watermark counts once."""
+    stream = (spark.readStream.schema(schema).parquet(source).where(F.col("probability").isNotNull())
+              .withWatermark("scored_at", lateness).dropDuplicatesWithinWatermark(["verdict_id"]))
+    counts = (stream
               .groupBy("detector", F.window("scored_at", "1 hour").alias("w"),
                        argmax_first(F.col("probability")).alias("predicted"))
               .agg(F.count(F.lit(1)).alias("verdicts"))
