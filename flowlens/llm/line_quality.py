@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.batches import map_texts, text_buffer
+from flowlens.llm.batches import map_texts, slices, text_buffer
 from flowlens.llm.labels import fit_logistic, labelled_documents, logistic, remainder
 from flowlens.llm.words import Words
 from flowlens.sources.tables import read_table
@@ -68,6 +68,17 @@ class LineTable:
         around[0, 1:], around[1, :-1] = own[:-1] * follows, own[1:] * follows
         return cls(np.column_stack([own, *around, np.ones(len(own))]), size, rows)
 
+    @classmethod
+    def of_texts(cls, texts: list[str]) -> LineTable:
+        """The lines of all ``texts``, measured a slice at a time to bound memory."""
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        parts, before = [], 0
+        for part in slices(batch, "text"):
+            lines = cls.of(*text_buffer(part.column("text")))
+            parts.append((lines.features, lines.lengths, lines.rows + before))
+            before += part.num_rows
+        return cls(*map(np.concatenate, zip(*parts))) if parts else cls.of(*text_buffer(batch.column("text")))
+
 
 def _lockstep(rows: np.ndarray):
     """For each step t, the places of the t-th line of every document that has one, longest first."""
@@ -123,7 +134,7 @@ def fit_line_model(texts: list[str], labels: np.ndarray, steps: int = 150) -> Li
     Lines start with their document's label. A bad document may have good lines, so after the first
     fit its lines that look good are relabelled, unless none would stay bad, and the field is refitted.
     """
-    lines = LineTable.of(*text_buffer(pa.array(texts, pa.string())))
+    lines = LineTable.of_texts(texts)
     x, own = lines.features, labels[lines.rows].astype(float)
     good, follows = own.copy(), np.flatnonzero(lines.rows[1:] == lines.rows[:-1])
     weights, links = np.zeros(x.shape[1]), np.zeros((2, 2))
