@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import re
 import unicodedata
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -43,35 +43,42 @@ def script(char: str) -> str:
 
 @dataclass
 class LanguageModel:
-    """Log-probabilities of character runs per language, and the scripts each language uses."""
+    """Log-probabilities of character runs per language, and the scripts each language uses.
+
+    ``runs`` gives each run's row in ``table``, whose last row stands for unseen runs.
+    """
 
     languages: list[str]
-    runs: dict[str, np.ndarray]
-    unseen: np.ndarray
+    runs: dict[str, int]
+    table: np.ndarray
     scripts: dict[str, np.ndarray]
-    known: dict[str, int] = field(default_factory=dict)
-    scores: list[np.ndarray] = field(default_factory=list)
-
-    def __getstate__(self):
-        return self.__dict__ | {"known": {}, "scores": []}
 
-    def score(self, word: str) -> np.ndarray:
-        """How much better or worse each language explains ``word`` than the best one (0 at most)."""
-        padded = f" {word} "
-        found = [self.runs.get(padded[i:i + n], self.unseen) for n in RUN_LENGTHS for i in range(len(padded) - n + 1)]
-        total = np.sum(found, axis=0) / len(RUN_LENGTHS)
-        fits = self.scripts.get(script(word[0]), np.ones(len(total), bool))
-        return np.where(fits, np.maximum(total - total[fits].max(), -12.0), -100.0)
+    def __post_init__(self):
+        self.known: dict[str, int] = {}
+        self.scores = np.zeros((0, len(self.languages)))
 
-    def word_ids(self, words: list[str]) -> np.ndarray:
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-            self.scores.clear()
+    def score(self, words: list[str]) -> np.ndarray:
+        """How much worse each language explains each word than the best one does (0 at most)."""
+        rows, counts, unseen = [], [], len(self.table) - 1
         for word in words:
-            if word not in self.known:
-                self.known[word] = len(self.scores)
-                self.scores.append(self.score(word))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            padded = f" {word} "
+            own = [self.runs.get(padded[i:i + n], unseen) for n in RUN_LENGTHS for i in range(len(padded) - n + 1)]
+            rows += own
+            counts.append(len(own))
+        total = np.add.reduceat(self.table[rows], np.cumsum(counts) - counts, axis=0) / len(RUN_LENGTHS)
+        every = np.ones(len(self.languages), bool)
+        fits = np.array([self.scripts.get(script(word[0]), every) for word in words])
+        best = np.where(fits, total, -np.inf).max(axis=1, keepdims=True)
+        return np.where(fits, np.maximum(total - best, -12.0), -100.0)
+
+    def word_ids(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Rows of ``scores`` for the words of every text."""
+        if len(self.known) > MAX_WORDS:
+            self.__post_init__()
+        new = list({word for words in texts for word in words if word not in self.known})
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.scores = np.concatenate([self.scores, *[self.score(new[i:i + 10_000]) for i in range(0, len(new), 10_000)]])
+        return [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in texts]
 
 
 def best_paths(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
@@ -118,7 +125,7 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Langu
     counted = functools.reduce(DataFrame.union, runs).groupBy("run").pivot("lang").agg(F.sum("n"))
     languages = counted.columns[1:]
     if not languages:
-        return LanguageModel([UNKNOWN], {}, np.zeros(1), {})
+        return LanguageModel([UNKNOWN], {}, np.zeros((1, 1)), {})
     total = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in languages), F.lit(0))
     rows = counted.orderBy(total.desc(), "run").limit(MAX_RUNS * len(languages)).collect()
     counts = np.array([[v or 0 for v in r[1:]] for r in rows], float) + 0.5
@@ -129,7 +136,7 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Langu
             scripts[script(r[0])] = scripts.get(script(r[0]), 0) + n - 0.5
     letters = np.maximum(sum(scripts.values(), np.zeros(len(languages))), 1)
     fits = {name: n / letters >= SCRIPT_SHARE for name, n in scripts.items()}
-    return LanguageModel(languages, dict(zip((r[0] for r in rows), logs)), np.log(0.5 / counts.sum(axis=0)),
+    return LanguageModel(languages, {r[0]: i for i, r in enumerate(rows)}, np.vstack([logs, np.log(0.5 / counts.sum(axis=0))]),
                          {name: f for name, f in fits.items() if f.any()})
 
 
@@ -145,10 +152,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     def kernel(part: pa.RecordBatch) -> dict:
         own, names = shared.value, shared.value.languages
         words = [WORD.findall((text or "").lower()) for text in part.column("text").to_pylist()]
-        ids = [own.word_ids(w) for w in words]
-        table = np.array(own.scores) if own.scores else np.zeros((0, len(names)))
+        ids = own.word_ids(words)
         langs, scores, spans = [], [], []
-        for text, path in zip(words, best_paths([table[i] for i in ids], penalty)):
+        for text, path in zip(words, best_paths([own.scores[i] for i in ids], penalty)):
             if not text:
                 langs.append(UNKNOWN), scores.append(0.0), spans.append([])
                 continue
