@@ -25,7 +25,7 @@ WORD = re.compile(r"[^\W\d_]+")
 # Character runs that describe a word, which is padded by one space on either side.
 RUN_LENGTHS = (1, 2, 3, 4)
 # The model is fitted on so many labelled documents at most, and keeps so many runs per language.
-SAMPLE_DOCUMENTS, MAX_RUNS = 20_000, 40_000
+SAMPLE_DOCUMENTS, MAX_RUNS = 5_000, 40_000
 # In units of a word's log-likelihood per character run; a lone foreign word can't pay for two switches.
 SWITCH_PENALTY = 6.0
 # Word scores remembered per Python worker; beyond it the memory starts afresh.
