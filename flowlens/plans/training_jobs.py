@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.batches import spread
+from flowlens.functions.batches import map_batches, spread
 from flowlens.functions.hashing import uniform
+from flowlens.models import boosting
 from flowlens.models import training as tr
 from flowlens.operators import features as feat
 from flowlens.operators import metrics, sampling
@@ -63,24 +64,19 @@ def fit_adaboost(spark: SparkSession, root: str, rounds: int = 50, rate: float =
     """SAMME boosted stumps; each round's weighted error and weight are stored with the ensemble."""
     out = job_dir(spark, "fit_adaboost")
     train, test = _splits(spark, root, out)
-    model = tr.fit_stumps(train, CLASSES, len(lab_flows.top15(spark, root)), rounds, rate)
+    model = boosting.fit_stumps(train, CLASSES, len(lab_flows.top15(spark, root)), rounds, rate)
     spark.createDataFrame([(int(m), float(e), float(a)) for m, e, a in model.history], "round int, weighted_error double, alpha double").write.parquet(f"{out}/rounds")
-    _write_json(spark, f"{out}/ensemble", {"edges": [e.tolist() for e in model.edges],
-                                               "stumps": [[int(j), int(t), int(lft), int(rgt), float(a)]
-                                                          for j, t, lft, rgt, a in model.rounds]})
+    _write_json(spark, f"{out}/ensemble", model.to_dict())
     return tr.score_numpy(model, test)
 
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    """Gradient-boosted trees (100 rounds, rate 0.1, at most 32 leaves), one model per class,
-    scores normalised to sum 1."""
+    """Gradient-boosted trees for all classes together: 100 rounds, rate 0.1, at most 31 leaves."""
     out = job_dir(spark, "fit_boosted_trees")
     train, test = _splits(spark, root, out)
-    models = tr.fit_boosted(train, CLASSES)
-    for c, m in enumerate(models):
-        if m is not None:
-            m.write().save(f"{out}/class_{c}")
-    return tr.stacked_scores(models, test, CLASSES)
+    model = boosting.fit_boosted(train, CLASSES, len(lab_flows.top15(spark, root)))
+    _write_json(spark, f"{out}/ensemble", model.to_dict())
+    return tr.score_numpy(model, test)
 
 
 def knn_classify(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -250,30 +246,32 @@ def cic_forest_benchmark(spark: SparkSession, root: str, trees: int = 100, depth
     return detection_report(scored, names)
 
 
-def cross_validate(spark: SparkSession, root: str, folds: int = 10, repeats: int = 3, parallel: int = 3) -> DataFrame:
+def cross_validate(spark: SparkSession, root: str, folds: int = 10, repeats: int = 3) -> DataFrame:
     """Accuracy of boosted trees (as in ``fit_boosted_trees``) on each fold of each repeat of the
-    class-balanced folds, trained on the other folds of that repeat; all prepared rows are used."""
-    from concurrent.futures import ThreadPoolExecutor
-
+    class-balanced folds, trained on the other folds of that repeat; all prepared rows are used.
+    The models of all folds grow together, so each tree level is one pass over the rows."""
     out = job_dir(spark, "cross_validate")
     prepared = lab_flows.write_prepared_splits(spark, root, out).select("row_id", "label_id", "features")
     assigned = sampling.stratified_folds(prepared.select("row_id", F.col("label_id").alias("class_id")),
                                          folds=folds, repeats=repeats)
-    rows = prepared.join(assigned.select("repeat", "row_id", "fold"), "row_id").cache()
-
-    def one(task):
-        r, k = task
-        part = rows.where(F.col("repeat") == r)
-        models = tr.fit_boosted(part.where(F.col("fold") != k).select("row_id", "label_id", "features"), CLASSES)
-        held = part.where(F.col("fold") == k).select("row_id", "label_id", "features")
-        scored = tr.stacked_scores(models, held, CLASSES)
-        res = scored.agg(F.count(F.lit(1)).alias("n"),
-                         F.avg((F.col("prediction") == F.col("label_id")).cast("double")).alias("acc")).first()
-        return (r, k, int(res["n"]), float(res["acc"]) if res["acc"] is not None else None)
-
-    tasks = [(r, k) for r in range(repeats) for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(one, tasks))
-    table = spark.createDataFrame(results, "repeat int, fold int, test_rows long, accuracy double")
-    table.write.parquet(f"{out}/accuracy")
+    held = assigned.groupBy("row_id").agg(
+        F.sort_array(F.collect_list((F.col("repeat") * folds + F.col("fold")).cast("int"))).alias("held"))
+    prepared.join(held, "row_id").write.parquet(f"{out}/folds")
+    rows = spread(spark.read.parquet(f"{out}/folds")).cache()
+    models = boosting.fit_boosted_folds(rows, CLASSES, len(lab_flows.top15(spark, root)), folds * repeats)
+
+    def score_held(batch):
+        held, labels = batch["held"].astype(int), batch["label_id"]
+        hit = np.zeros(held.shape, bool)
+        for fit in np.unique(held):
+            row, place = np.nonzero(held == fit)
+            hit[row, place] = models[fit].predict(batch["features"][row]).argmax(axis=1) == labels[row]
+        return {"fit": held.ravel(), "hit": hit.ravel()}
+
+    scored = map_batches(rows, score_held, "fit int, hit boolean", columns=["label_id", "held", "features"])
+    table = scored.groupBy("fit").agg(F.count(F.lit(1)).alias("test_rows"),
+                                      F.avg(F.col("hit").cast("double")).alias("accuracy"))
+    table.select(F.floor(F.col("fit") / folds).cast("int").alias("repeat"), (F.col("fit") % folds).alias("fold"),
+                 "test_rows", "accuracy").write.parquet(f"{out}/accuracy")
+    rows.unpersist()
     return spark.read.parquet(f"{out}/accuracy")
