@@ -26,8 +26,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 24 bands of 5 coordinates: a pair at the least similarity meets in a band with probability 0.9999.
 BANDS, BAND_SIZE = 24, 5
-# Each band's bucket compares its members with up to so many of the most central ones.
+# Each band's bucket first compares its members with up to so many of the most central ones.
 HUBS = 4
+# Counters by which shingles are ranked from rare to common; ranks decide the work, not the result.
+RANK_SLOTS = 1 << 20
 
 
 def _uniform(values: np.ndarray) -> np.ndarray:
@@ -128,15 +130,75 @@ def _similar(part: pa.RecordBatch, least: float, weigh) -> dict:
     return {"a": part.column("a").filter(keep), "b": part.column("b").filter(keep)}
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(RANK_SLOTS)).astype(np.int64)
+
+
+def _count_shingles(part: pa.RecordBatch) -> dict:
+    slots, counts = np.unique(_slots(shingles(*text_buffer(part.column("text")))[1]), return_counts=True)
+    return {"slot": pa.array(slots), "n": pa.array(counts)}
+
+
+def _rare_shingles(part: pa.RecordBatch, least: float, weigh, common: np.ndarray) -> dict:
+    """The rarest shingles of each text, with the weight from each one on to the most common.
+
+    All that two texts share lies from their rarest shared shingle on. So texts of at least this
+    similarity have that shingle where the remaining weight is still ``least`` of the whole.
+    """
+    rows, hashes, counts = shingles(*text_buffer(part.column("text")))
+    order = np.lexsort((hashes, common[_slots(hashes)], rows))
+    rows, hashes, weights = rows[order], hashes[order], weigh(counts)[order]
+    total, before = np.bincount(rows, weights, part.num_rows), np.cumsum(weights) - weights
+    rest = total[rows] - before + before[np.searchsorted(rows, rows)]
+    keep = np.flatnonzero(rest >= least * total[rows] - 1e-6)
+    rows = rows[keep]
+    return {"doc_id": part.column("doc_id").take(pa.array(rows)), "component": part.column("component").take(pa.array(rows)),
+            "shingle": pa.array(hashes[keep].view(np.int64)), "rest": pa.array(rest[keep]), "total": pa.array(total[rows])}
+
+
+def _pairs_across(texts: DataFrame, similarity: float, weigh) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (doc_id, component, text) that may be similar, none within a component.
+
+    No pair of at least this similarity is missing. Texts that share only common shingles, such as
+    those of a page template, don't pair up unless these alone would make them similar.
+    """
+    common = np.zeros(RANK_SLOTS, np.int64)
+    counted = map_texts(texts, _count_shingles, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    common[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+    rare = map_texts(texts, lambda part: _rare_shingles(part, similarity, weigh, shared.value),
+                     "doc_id bigint, component bigint, shingle bigint, rest double, total double")
+    half = similarity / (1 + similarity)  # similar texts share at least this part of their summed weights
+    light, heavy = rare.where(F.col("rest") >= 2 * half * F.col("total") - 1e-6).alias("light"), rare.alias("heavy")
+    light_total, heavy_total = F.col("light.total"), F.col("heavy.total")
+    return (light.join(heavy, (F.col("light.shingle") == F.col("heavy.shingle"))
+                       & (F.col("light.component") != F.col("heavy.component"))
+                       & (F.struct("light.total", "light.doc_id") < F.struct("heavy.total", "heavy.doc_id"))
+                       & (light_total >= similarity * heavy_total - 1e-6)
+                       & (F.least("light.rest", "heavy.rest") >= half * (light_total + heavy_total) - 1e-6))
+            .select(F.least("light.doc_id", "heavy.doc_id").alias("a"), F.greatest("light.doc_id", "heavy.doc_id").alias("b"))
+            .distinct())
+
+
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, weigh) -> DataFrame:
+    """The ``pairs`` (a, b) whose texts have at least this similarity."""
+    compared = (pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
+                .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"))
+    return map_texts(compared, lambda part: _similar(part, similarity, weigh), "a bigint, b bigint")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, weigh=set_weights) -> DataFrame:
     """Group documents (doc_id, text) whose texts are linked by pairs of at least this similarity.
 
     Similarity is the Jaccard similarity of five-word shingles without regard to case and
     punctuation, weighted by ``weigh`` (shingle counts to weights). Texts with equal shingles are
     one text from the start and are joined as such. Returns one row per distinct doc_id: doc_id,
-    class_id (the smallest doc_id of the class) and links (to other distinct texts). A document
-    without words and one without near copies are classes of their own with 0 links. Rows without
-    doc_id are left out; if a doc_id comes with several texts, these are one document.
+    class_id (the smallest doc_id of the class) and class_texts (how many distinct texts the class
+    has). A document without words and one without near copies are classes of their own. Rows
+    without doc_id are left out; if a doc_id comes with several texts, these are one document.
+
+    Members of a bucket are compared with its most central ones first. Where that leaves a bucket in
+    several components, all pairs between these that can be similar are compared as well.
     """
     spark = docs.sparkSession
     folder = job_dir(spark, "near_duplicates")
@@ -158,22 +220,33 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, weig
     lead = F.struct("central", "doc_id")
     hubs = met.groupBy("band").agg(F.array_compact(F.array(*[
         F.max(F.when(F.pmod(F.xxhash64("doc_id", "band"), F.lit(HUBS)) == h, lead)) for h in range(HUBS)])).alias("hubs"))
-    pairs = (met.join(hubs, "band").select("doc_id", F.explode("hubs.doc_id").alias("hub")).where("doc_id != hub")
+    led = met.join(hubs, "band").select("band", "doc_id", F.col("hubs.doc_id").alias("hubs"))
+    pairs = (led.select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
              .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
     near = texts.dropDuplicates(["doc_id"]).join(met.select("doc_id").distinct(), "doc_id")
-    compared = (pairs.join(near.select(F.col("doc_id").alias("a"), "text"), "a")
-                .join(near.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"))
-    map_texts(compared, lambda part: _similar(part, similarity, weigh), "a bigint, b bigint").write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-
+    _similar_pairs(pairs, near, similarity, weigh).write.parquet(f"{folder}/links")
     copies = (signed.join(owners.select("content", F.col("first.doc_id").alias("owner")), "content")
               .select(F.col("doc_id").alias("a"), F.col("owner").alias("b")).where("a != b"))
-    classes = connected_components(links.union(copies))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    return (signed.select("doc_id").distinct()
-            .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .join(degrees.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")))
+    classes = connected_components(spark.read.parquet(f"{folder}/links").union(copies)).withColumnRenamed("node", "doc_id")
+
+    others = (led.where(~F.array_contains("hubs", F.col("doc_id"))).join(classes, "doc_id", "left")
+              .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    split = others.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = others.join(split, "band").select("doc_id", "component").distinct()
+    near.join(apart, "doc_id").select("doc_id", "component", "text").write.parquet(f"{folder}/apart")
+    apart = spark.read.parquet(f"{folder}/apart")
+    if not apart.isEmpty():
+        _similar_pairs(_pairs_across(apart, similarity, weigh), apart, similarity, weigh).write.parquet(f"{folder}/more_links")
+        more = spark.read.parquet(f"{folder}/more_links")
+        if not more.isEmpty():
+            classes = connected_components(classes.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
+                                           .union(more)).withColumnRenamed("node", "doc_id")
+
+    found = (signed.select("doc_id").distinct().join(classes, "doc_id", "left")
+             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
+    sizes = (owners.select("first.doc_id").join(classes, "doc_id").groupBy(F.col("component").alias("class_id"))
+             .agg(F.count("*").alias("class_texts")))
+    return found.join(sizes, "class_id", "left").select("doc_id", "class_id", F.coalesce("class_texts", F.lit(1)).alias("class_texts"))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,20 @@ def test_original_holds_a_family_of_edited_copies_together(documents):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(want))
 
 
+def test_pairs_within_a_family_of_templated_pages(documents):
+    frame, texts = " ".join(f"t{i}" for i in range(92)), []
+    for i in range(400):  # 88 of 100 shingles are the frame's (similarity 0.79); every other page has a partner (0.85)
+        own = [f"p{i}x{j}" for j in range(12)]
+        texts.append(" ".join([frame, *own]))
+        if i % 2:
+            texts.append(" ".join([frame, *own[:4], *[f"q{i}x{j}" for j in range(8)]]))
+    want = brute_force(texts)
+    rows = near_duplicate_classes(documents(enumerate(texts))).collect()
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(want))
+    assert {r.doc_id: r.class_texts for r in rows} == {i: want.count(c) for i, c in enumerate(want)}
+    assert len(set(want)) == 400
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(1)
     hashes = draw.integers(0, 1 << 63, 300).astype(np.uint64)
