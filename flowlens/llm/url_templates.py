@@ -1,9 +1,9 @@
 """Judging web addresses by explicit rules and by path templates with labelled purity.
 
-The paths of a host form a tree of segments. Level by level, segments that take many values become
-a wildcard, and so do those whose labelled pages are about as good as their siblings' usually are. What
-remains are templates such as ``/shop/*``. A template is rejected when too few of its labelled pages
-are good, after smoothing towards its host and all hosts.
+The paths of a host form a tree of segments. Level by level, segments become a wildcard unless their
+labelled pages are clearly better or worse than their siblings' usually are, however many siblings
+there are. What remains are templates such as ``/shop/*``. A template is rejected when too few of its
+labelled pages are good, after smoothing towards its host and all hosts.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from flowlens.sources.tables import read_table
 
 # Levels of the tree; deeper segments count as one.
 MAX_DEPTH = 4
-# A node with more distinct children than this has variable ones.
-MAX_CHILDREN = 16
 # Standard errors by which the purity of a branch must differ from its siblings' median to stay apart.
+# More siblings take more labels: 4 bad pages stand out among ten good siblings, 8 among a million.
 APART = 3.0
 # Labelled pages that the purity of a host, or of all hosts, counts for.
 PRIOR_PAGES = 5.0
@@ -63,11 +62,14 @@ def path_templates(pages: DataFrame) -> DataFrame:
         children = rows.where("_segment IS NOT NULL").groupBy("host", "template", "_segment").agg(labelled, good)
         share = F.col("good") / F.col("labelled")
         nodes = children.groupBy("host", "template").agg(
-            F.count("*").alias("n"), F.percentile_approx(F.when(F.col("labelled") > 0, share), 0.5).alias("usual"))
+            F.count(F.when(F.col("labelled") > 0, 1)).alias("n"),
+            F.percentile_approx(F.when(F.col("labelled") > 0, share), 0.5).alias("usual"))
         expected = (F.col("usual") * F.col("labelled") + 1) / (F.col("labelled") + 2)
-        error = F.sqrt(expected * (1 - expected) / F.col("labelled"))
-        apart = (children.where("labelled > 0").join(nodes.where(F.col("n") <= MAX_CHILDREN), ["host", "template"])
-                 .where(F.abs(share - F.col("usual")) > APART * error)
+        # Minus the log of how likely such a share is by chance, which also holds for few labels.
+        part = lambda seen, usual: F.when(seen > 0, seen * F.ln(seen / usual)).otherwise(0.0)
+        surprise = F.col("labelled") * (part(share, expected) + part(1 - share, 1 - expected))
+        apart = (children.where("labelled > 0").join(nodes, ["host", "template"])
+                 .where(surprise > APART ** 2 / 2 + F.ln("n"))
                  .select("host", "template", "_segment", F.lit(True).alias("_apart")))
         step = F.when(F.col("_segment").isNull(), "").when(F.col("_apart"), F.concat(F.lit("/"), "_segment")).otherwise("/*")
         rows = (rows.join(apart, ["host", "template", "_segment"], "left")

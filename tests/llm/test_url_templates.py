@@ -27,6 +27,14 @@ def test_bad_branch_is_rejected_and_similar_ones_merge(spark):
     assert all((r.verdict == "block") == ("/spam/" in r.path) for r in got.values()) and len(got) == 481
 
 
+def test_bad_branch_is_rejected_among_many_sections(spark):
+    rows = [(f"http://site.org/{part}/{i}", None if i % 3 else int(part != "spam"))
+            for part in ["spam", *(f"section{n}" for n in range(40))] for i in range(60)]
+    got = judged(spark, rows)
+    assert {r.template for r in got.values()} == {"/*/*", "/spam/*"}
+    assert all((r.verdict == "block") == ("/spam/" in r.path) for r in got.values())
+
+
 def test_whole_table_and_empty_table(spark, small):
     found = page_verdicts(spark, small)
     assert found.count() == spark.read.parquet(f"{small}/pages.parquet").count()
