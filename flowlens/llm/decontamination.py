@@ -34,7 +34,7 @@ def _words_of(words: Words, at: int, size: int) -> list[bytes]:
 class WindowIndex:
     """The windows of a block of items: per window length, sorted hashes with their items and words."""
 
-    def __init__(self, items: list[tuple[str, str]], size: int):
+    def __init__(self, items: list[tuple[str | None, str]], size: int):
         data, offsets = text_buffer(pa.array([text for _, text in items], pa.string()))
         words = Words(data, offsets)
         hashes, counts = words.hashes(), np.bincount(words.rows, minlength=len(items))
@@ -43,7 +43,7 @@ class WindowIndex:
             found, at = windows(hashes, words.rows, length)
             own = (counts[words.rows[at]] == length) | (length == size)
             for h, i in zip(found[own].tolist(), at[own].tolist()):
-                entries.setdefault((length, h, *_words_of(words, i, length)), set()).add(items[words.rows[i]][0])
+                entries.setdefault((length, h, *_words_of(words, i, length)), set()).update({items[words.rows[i]][0]} - {None})
         self.by_hash: dict[tuple[int, int], list] = {}
         for (length, h, *text), names in entries.items():
             self.by_hash.setdefault((length, h), []).append((text, names))
@@ -62,7 +62,7 @@ class WindowIndex:
                         yield i, length, names
 
 
-def _scan(docs: DataFrame, items: list[tuple[str, str]], size: int, last: bool) -> DataFrame:
+def _scan(docs: DataFrame, items: list[tuple[str | None, str]], size: int, last: bool) -> DataFrame:
     """Add what one block of items hits; after the last block, settle what the hits cover."""
     index = docs.sparkSession.sparkContext.broadcast(WindowIndex(items, size))
     fields = docs.schema["fields"].dataType
@@ -118,10 +118,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     windows are all its runs of ``size`` words; a shorter item is one window and one without words
     has none. Returns per row of ``docs``: fields (the row's other columns and doc_id, as a struct),
     text (without the hit words), n_words, n_hit (words inside any window) and items (sorted ids of
-    the items with hits, as strings). A null text has no words and stays null. Repeated rows give
-    equal results.
+    the items with hits, as strings). An item without item_id counts for text and n_hit but is not
+    listed in items. A null text has no words and stays null. Repeated rows give equal results.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna()
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]

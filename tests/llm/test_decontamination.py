@@ -38,6 +38,13 @@ def test_matches_brute_force_in_one_and_many_blocks(spark, documents):
         assert [(r.n_words, r.n_hit, list(r["items"])) for r in rows] == want
 
 
+def test_items_without_id_count_but_are_not_listed(spark, documents):
+    bench = spark.createDataFrame([(None, "a b c"), (None, "d e f"), (7, "d e f"), (8, None)], "item_id long, text string")
+    docs = documents([(1, "x a b c"), (2, "d e f y"), (3, "z")])
+    rows = find_contamination(docs, bench, size=3).orderBy("fields.doc_id").collect()
+    assert [(r.text.strip(), r.n_hit, list(r["items"])) for r in rows] == [("x", 3, []), ("y", 3, ["7"]), ("z", 0, [])]
+
+
 def test_only_the_passage_is_cut(spark, documents):
     passage = "one two three four five six seven eight nine ten eleven"
     bench = spark.createDataFrame([("i", passage)], "item_id string, text string")
