@@ -4,9 +4,10 @@ Path-dependent values (TreeSHAP): for a feature set S, a tree's expectation foll
 on features in S and weights both children by cover elsewhere. Each leaf then contributes
 v · ∏_{j∈P} (j∈S ? o_j : z_j) over the unique features P on its path, where o_j says whether x
 satisfies every split on j along the path and z_j is the cover share that follows the path at
-those splits. The Shapley value of such a product game has a closed form; for each leaf and path
-feature it is (o_i − z_i) · T_i[O], where O is the set of path features x satisfies and T_i is a
-table over subsets precomputed once per leaf (2^|P| entries).
+those splits. If every feature joins S with probability t, the leaf's expected contribution is the
+product of f_j(t) = z_j + t·(o_j − z_j), and a feature's Shapley value is the integral over t of
+(o_i − z_i) · ∏_{j≠i} f_j(t). That integrand is a polynomial of degree |P| − 1, so Gauss–Legendre
+quadrature with ⌈|P|/2⌉ points gives it exactly, at a cost that grows with the square of the path.
 
 Interventional values against reference rows b: the hybrid point (x on S, b elsewhere) reaches a
 leaf iff every path feature's chosen value satisfies its interval. With A the features only x
@@ -21,62 +22,71 @@ from math import factorial
 
 import numpy as np
 
-from flowlens.models.standins import TreeEnsemble
-
-
-def _subset_tables(zero_fraction: np.ndarray) -> list[np.ndarray]:
-    """T_i[mask] = Σ_{S ⊆ mask∖{i}} w(|S|, p) ∏_{j ∉ S ∪ {i}} z_j for every path feature i."""
-    p = len(zero_fraction)
-    masks = np.arange(1 << p)
-    bits = (masks[:, None] >> np.arange(p)) & 1
-    sizes = bits.sum(axis=1)
-    weights = np.array([factorial(s) * factorial(p - s - 1) / factorial(p) if s < p else 0.0 for s in range(p + 1)])
-    tables = []
-    for i in range(p):
-        valid = bits[:, i] == 0
-        absent = (1 - bits).astype(bool)
-        absent[:, i] = False
-        prod = np.where(absent, zero_fraction[None, :], 1.0).prod(axis=1)
-        coef = np.where(valid, weights[sizes] * prod, 0.0)
-        for b in range(p):
-            coef = _zeta_step(coef, masks, b)
-        tables.append(coef)
-    return tables
-
-
-def _zeta_step(coef: np.ndarray, masks: np.ndarray, b: int) -> np.ndarray:
-    has = ((masks >> b) & 1) == 1
-    out = coef.copy()
-    out[has] += coef[masks[has] ^ (1 << b)]
-    return out
+from flowlens.models.standins import Leaf, TreeEnsemble
+
+
+# Most (leaf, row) pairs evaluated at once, which bounds a task's memory.
+PAIRS_AT_ONCE = 1 << 17
+
+
+class _Paths:
+    """All leaves whose paths test ``p`` features, with what their factors are at the quadrature points."""
+
+    def __init__(self, leaves: list[Leaf]):
+        self.features = np.array([leaf.features for leaf in leaves], np.int64)
+        self.lower, self.upper = np.array([leaf.lower for leaf in leaves]), np.array([leaf.upper for leaf in leaves])
+        self.value = np.array([leaf.value for leaf in leaves])
+        share = np.array([leaf.zero_fraction for leaf in leaves])[:, None, :]
+        points, weights = np.polynomial.legendre.leggauss((self.features.shape[1] + 1) // 2)
+        t, weights = (points[:, None] + 1) / 2, weights / 2
+        # Leaves × points × features: f_j where x satisfies the splits on j, and where it doesn't.
+        self.inside, self.outside = share + t * (1 - share), share * (1 - t)
+        # (o_i − z_i) / f_i with the point's weight; outside it is −1 / (1 − t) for every feature.
+        self.gain, self.loss = (1 - share) / self.inside * weights[:, None], -weights / (1 - t[:, 0])
+
+    def part(self, chosen: slice) -> _Paths:
+        out = object.__new__(_Paths)
+        for name, array in vars(self).items():
+            setattr(out, name, array if name == "loss" else array[chosen])
+        return out
+
+    def add_to(self, phi: np.ndarray, x: np.ndarray) -> None:
+        """Add these leaves' values to ``phi`` (features × classes × rows); ``x`` is features × rows."""
+        at = x[self.features]
+        inside = (at > self.lower[:, :, None]) & (at <= self.upper[:, :, None])
+        product = np.ones((len(at), len(self.loss), x.shape[1]))
+        for j in range(at.shape[1]):
+            product *= np.where(inside[:, None, j], self.inside[:, :, j, None], self.outside[:, :, j, None])
+        gain = self.gain.transpose(0, 2, 1) @ product
+        loss = (self.loss[:, None] * product).sum(axis=1)
+        change = np.where(inside, gain, loss[:, None])
+        for feature in np.unique(self.features):
+            leaf, place = np.nonzero(self.features == feature)
+            phi[feature] += self.value[leaf].T @ change[leaf, place]
 
 
 class PathShap:
     """Path-dependent TreeSHAP for every class at once."""
 
     def __init__(self, forest: TreeEnsemble):
-        self.forest = forest
-        self.tables = [_subset_tables(leaf.zero_fraction) for leaf in forest.leaves]
-        base = np.zeros(forest.n_classes)
+        self.shape, self.n_trees = (forest.n_features, forest.n_classes), forest.n_trees
+        by_length: dict[int, list[Leaf]] = {}
         for leaf in forest.leaves:
-            base += leaf.value * np.prod(leaf.zero_fraction)
-        self.base = base / forest.n_trees
+            by_length.setdefault(len(leaf.features), []).append(leaf)
+        self.paths = [_Paths(leaves) for p, leaves in sorted(by_length.items()) if p]
+        self.base = sum(leaf.value * np.prod(leaf.zero_fraction) for leaf in forest.leaves) / forest.n_trees
 
     def values(self, x: np.ndarray) -> np.ndarray:
         """Attributions (n, d, K)."""
-        n = x.shape[0]
-        phi = np.zeros((n, self.forest.n_features, self.forest.n_classes))
-        for leaf, tables in zip(self.forest.leaves, self.tables):
-            p = len(leaf.features)
-            if p == 0:
-                continue
-            xs = x[:, leaf.features]
-            inside = (xs > leaf.lower) & (xs <= leaf.upper)
-            mask = inside.astype(np.int64) @ (1 << np.arange(p))
-            for i, f in enumerate(leaf.features):
-                coef = (inside[:, i] - leaf.zero_fraction[i]) * tables[i][mask]
-                phi[:, f, :] += coef[:, None] * leaf.value[None, :]
-        return phi / self.forest.n_trees
+        phi = np.zeros((*self.shape, len(x)))
+        for start in range(0, len(x), 256):
+            rows = slice(start, start + 256)
+            columns = np.ascontiguousarray(x[rows].T)
+            step = PAIRS_AT_ONCE // columns.shape[1]
+            for paths in self.paths:
+                for first in range(0, len(paths.features), step):
+                    paths.part(slice(first, first + step)).add_to(phi[:, :, rows], columns)
+        return phi.transpose(2, 0, 1) / self.n_trees
 
 
 def interventional_values(forest: TreeEnsemble, x: np.ndarray, references: np.ndarray,

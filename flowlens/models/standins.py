@@ -1,7 +1,7 @@
 """Fixed stand-in models read from tables: a tree ensemble (``forest_nodes``) and a dense ReLU
 network (``network_weights``), held as small NumPy arrays.
 
-The model tables are bounded (hundreds of rows); they are size-checked, collected once on the
+A model's size doesn't depend on the number of flows. Its table is checked by size, collected once on the
 Spark driver and shipped inside task closures. Rows are never collected: scoring and explaining
 run per Arrow batch inside Spark tasks (see ``flowlens.functions.batches``).
 """
@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.batches import dot
-from flowlens.sources.tables import collect_small, read_table
+from flowlens.sources.tables import collect_model, read_table
 
 
 @dataclass
@@ -90,43 +91,62 @@ class TreeEnsemble:
                     stack.append((child, nxt))
 
 
-def load_forest(spark: SparkSession, root: str, features: Sequence[str], model: str = "forest_ref") -> TreeEnsemble:
-    """Read one model of ``forest_nodes`` into a :class:`TreeEnsemble` over ``features``."""
-    rows = collect_small(read_table(spark, root, "forest_nodes").where(F.col("model") == model)
-                         .dropDuplicates(["model", "tree_id", "node_id"]))
-    index = {name: i for i, name in enumerate(features)}
-    trees = sorted({r["tree_id"] for r in rows})
-    n_classes = max(len(r["value"]) for r in rows)
+def _ensemble(nodes: pa.Table, n_features: int) -> TreeEnsemble:
+    """A forest from a table of nodes: tree, node, feature (index), threshold, left, right, cover and value.
+
+    A split needs a known feature, a threshold and both children. Any other node ends its path with
+    its own value, which at a split is the mean of its children by cover.
+    """
+    columns = {name: nodes[name].to_numpy() for name in ("tree", "node", "left", "right", "cover")}
+    feature = nodes["feature"].fill_null(-1).to_numpy()
+    threshold = nodes["threshold"].cast(pa.float64()).fill_null(np.nan).to_numpy()
+    value = np.array(nodes["value"].to_pylist(), float)
     arrays = {k: [] for k in ("feature", "threshold", "left", "right", "cover", "value")}
-    for t in trees:
-        nodes = [r for r in rows if r["tree_id"] == t]
-        size = max(r["node_id"] for r in nodes) + 1
-        feat = np.full(size, -1, dtype=np.int64)
-        thr = np.zeros(size)
-        lft = np.zeros(size, dtype=np.int64)
-        rgt = np.zeros(size, dtype=np.int64)
-        cov = np.zeros(size)
-        val = np.zeros((size, n_classes))
-        present = {r["node_id"] for r in nodes}
-        for r in nodes:
-            i = r["node_id"]
-            # a split needs a known feature, a threshold and both children; otherwise the node
-            # ends the path and its own (cover-weighted) value is used
-            if (r["feature"] in index and r["threshold"] is not None and r["left_child"] in present
-                    and r["right_child"] in present):
-                feat[i] = index[r["feature"]]
-                thr[i] = r["threshold"]
-                lft[i] = r["left_child"]
-                rgt[i] = r["right_child"]
-            cov[i] = r["cover"]
-            val[i] = r["value"]
-        for k, v in zip(arrays, (feat, thr, lft, rgt, cov, val)):
-            arrays[k].append(v)
-    forest = TreeEnsemble(**arrays, n_features=len(features), n_classes=n_classes)
+    order = np.lexsort((columns["node"], columns["tree"]))
+    for rows in np.split(order, np.flatnonzero(np.diff(columns["tree"][order])) + 1):
+        at = columns["node"][rows].astype(np.int64)
+        size = int(at.max()) + 1
+        present = np.zeros(size + 1, bool)      # the last place stands for all missing nodes
+        present[at] = True
+        children = [np.nan_to_num(columns[side][rows].astype(float), nan=-1).astype(np.int64) for side in ("left", "right")]
+        children = [np.where((c < 0) | (c >= size), size, c) for c in children]
+        split = (feature[rows] >= 0) & ~np.isnan(threshold[rows]) & present[children[0]] & present[children[1]]
+        filled = [np.where(split, feature[rows], -1).astype(np.int64), np.where(split, threshold[rows], 0.0),
+                  *(np.where(split, c, 0) for c in children), columns["cover"][rows].astype(float), value[rows]]
+        for name, values in zip(arrays, filled):
+            out = np.zeros((size, *values.shape[1:]), values.dtype) - (name == "feature")
+            out[at] = values
+            arrays[name].append(out)
+    forest = TreeEnsemble(**arrays, n_features=n_features, n_classes=value.shape[1])
     forest.build_leaves()
     return forest
 
 
+def load_forest(spark: SparkSession, root: str, features: Sequence[str], model: str = "forest_ref") -> TreeEnsemble:
+    """Read one model of ``forest_nodes`` into a :class:`TreeEnsemble` over ``features``."""
+    index = F.array_position(F.array(*map(F.lit, features)), F.col("feature"))
+    nodes = (read_table(spark, root, "forest_nodes").where(F.col("model") == model)
+             .dropDuplicates(["model", "tree_id", "node_id"])
+             .select(F.col("tree_id").alias("tree"), F.col("node_id").alias("node"), (index - 1).alias("feature"),
+                     "threshold", F.col("left_child").alias("left"), F.col("right_child").alias("right"), "cover", "value"))
+    return _ensemble(collect_model(nodes), len(features))
+
+
+def load_saved_forest(spark: SparkSession, path: str, n_features: int) -> TreeEnsemble:
+    """Read a forest classifier that Spark's ML library saved under ``path``.
+
+    A node's cover is the training weight that reached it, and its value the classes' shares of it.
+    """
+    node = F.col("nodeData")
+    threshold = F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0))
+    cover = F.aggregate(node["impurityStats"], F.lit(0.0), lambda total, n: total + n)
+    nodes = spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"), node["id"].alias("node"), node["split"]["featureIndex"].alias("feature"),
+        threshold.alias("threshold"), node["leftChild"].alias("left"), node["rightChild"].alias("right"),
+        cover.alias("cover"), F.transform(node["impurityStats"], lambda n: n / cover).alias("value"))
+    return _ensemble(collect_model(nodes), n_features)
+
+
 @dataclass
 class DenseNet:
     """Fully connected network: ``weights[l]`` is (units, inputs), ``biases[l]`` is (units,);
@@ -192,8 +212,8 @@ class DenseNet:
 
 def load_network(spark: SparkSession, root: str, net: str = "net_ref") -> DenseNet:
     """Read one network of ``network_weights``; source −1 is the bias."""
-    rows = collect_small(read_table(spark, root, "network_weights").where(F.col("net") == net)
-                         .dropDuplicates(["net", "layer", "unit", "source"]))
+    rows = collect_model(read_table(spark, root, "network_weights").where(F.col("net") == net)
+                         .dropDuplicates(["net", "layer", "unit", "source"])).to_pylist()
     layers = sorted({r["layer"] for r in rows})
     weights, biases, acts = [], [], []
     for layer in layers:

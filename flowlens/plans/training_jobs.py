@@ -214,14 +214,14 @@ def detection_report(scored: DataFrame, names: dict[int, str], classes: int = CL
     return rows.unionByName(pooled_row)
 
 
-def cic_forest_benchmark(spark: SparkSession, root: str, trees: int = 100, depth: int = 10) -> DataFrame:
-    """Whole lab job: set aside unlabeled rows, group families, scale all features by their
-    maximum, collapse duplicates, split 70/30, train a forest and report detection metrics."""
-    out = job_dir(spark, "cic_forest_benchmark")
+def all_feature_splits(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cached train and test rows with all scaled features, and the features' names.
+
+    Rows without a label are set aside, copies collapse to one row, and 70% are for training. What
+    is set aside and the prepared rows are stored under ``out``.
+    """
     flows = read_table(spark, root, "cic_flows")
-    labels = label_map(spark, root, "cicids")
-    names = {r["class_id"]: r["family"] for r in labels.select("class_id", "family").distinct().collect()}
-    kept, quarantined = cic.ingest_flows(flows, labels)
+    kept, quarantined = cic.ingest_flows(flows, label_map(spark, root, "cicids"))
     quarantined.write.parquet(f"{out}/set_aside")
     features = flow_feature_names(flows)
     known = kept.where(F.col("class_id").isNotNull())
@@ -231,8 +231,18 @@ def cic_forest_benchmark(spark: SparkSession, root: str, trees: int = 100, depth
         "row_id", "split", F.col("class_id").alias("label_id"), F.array(*features).alias("features"))
     prepared.write.partitionBy("split").parquet(f"{out}/prepared")
     stored = spark.read.parquet(f"{out}/prepared")
-    train = spread(stored.where(F.col("split") == "train").select("row_id", "label_id", "features")).cache()
-    test = spread(stored.where(F.col("split") == "test").select("row_id", "label_id", "features")).cache()
+    train, test = (spread(stored.where(F.col("split") == part).select("row_id", "label_id", "features")).cache()
+                   for part in ("train", "test"))
+    return train, test, features
+
+
+def cic_forest_benchmark(spark: SparkSession, root: str, trees: int = 100, depth: int = 10) -> DataFrame:
+    """Whole lab job: set aside unlabeled rows, group families, scale all features by their
+    maximum, collapse duplicates, split 70/30, train a forest and report detection metrics."""
+    out = job_dir(spark, "cic_forest_benchmark")
+    families = label_map(spark, root, "cicids").select("class_id", "family").distinct()
+    names = {r["class_id"]: r["family"] for r in families.collect()}
+    train, test, _ = all_feature_splits(spark, root, out)
     started = time.time()
     model = tr.fit_forest(train, CLASSES, trees=trees, depth=depth)
     fit_seconds = time.time() - started

@@ -7,13 +7,17 @@ repeat rows, and their row counts are checked before anything is collected from
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 # Upper bound on rows of a dimension table that may be collected to the Spark driver.
 MAX_DIMENSION_ROWS = 100_000
 
+# A model is sent whole to every task, so it must fit there beside the task's rows.
+MAX_MODEL_BYTES = 512 << 20
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load table ``name`` from the folder ``root``."""
@@ -28,6 +32,16 @@ def collect_small(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> list:
     return rows
 
 
+def collect_model(parts: DataFrame) -> pa.Table:
+    """Collect the parts of one model (tree nodes, weights) after checking their size in memory."""
+    array = next((f.name for f in parts.schema.fields if isinstance(f.dataType, ArrayType)), None)
+    values = F.lit(len(parts.columns)) + (F.size(array) if array else 0)
+    size = 8 * (parts.agg(F.sum(values)).first()[0] or 0)
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"the model takes {size} bytes; at most {MAX_MODEL_BYTES} can be sent to every task")
+    return parts.toArrow()
+
+
 def label_map(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     """Raw label → (family, class_id) for one dataset (cicids, simargl or nslkdd)."""
     return (read_table(spark, root, "label_map")

@@ -2,11 +2,13 @@ import itertools
 from math import factorial
 
 import numpy as np
+import pytest
 
 from flowlens.explain import gradients as grad
 from flowlens.explain.surrogates import CoalitionShap
 from flowlens.explain.trees import PathShap, interventional_values
-from flowlens.models.standins import DenseNet, TreeEnsemble
+from flowlens.models import training
+from flowlens.models.standins import DenseNet, TreeEnsemble, load_saved_forest
 
 
 def _random_forest(d=5, trees=3, depth=4, classes=3, seed=1):
@@ -49,9 +51,10 @@ def _shapley(game, d):
     return phi
 
 
-def test_path_shap_equals_brute_force():
-    forest, d = _random_forest(), 5
-    x = np.random.default_rng(2).random((4, d))
+@pytest.mark.parametrize("d, depth", [(5, 4), (9, 12)])
+def test_path_shap_equals_brute_force(d, depth):
+    forest = _random_forest(d, depth=depth, trees=3 if depth == 4 else 1)
+    x = np.random.default_rng(2).random((4 if depth == 4 else 1, d))
 
     def expectation(t, row, s, node=0):
         f = forest.feature[t][node]
@@ -72,6 +75,21 @@ def test_path_shap_equals_brute_force():
         assert np.allclose(phi[r].sum(axis=0) + explainer.base, forest.predict(x[r:r + 1])[0], atol=1e-12)
 
 
+def test_saved_forest_predicts_and_explains_as_fitted(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 12))
+    labels = (x[:, 0] > 0).astype(int) + (x[:, 3] * x[:, 5] > 0.3)
+    rows = spark.createDataFrame([(i, int(c), r.tolist()) for i, (c, r) in enumerate(zip(labels, x))],
+                                 "row_id long, label_id int, features array<double>")
+    model = training.fit_forest(rows, 4, trees=20, depth=10)
+    model.write().save(str(tmp_path / "forest"))
+    forest = load_saved_forest(spark, str(tmp_path / "forest"), 12)
+    want = np.array([r.probability for r in training.score_forest(model, rows, 4).orderBy("row_id").collect()])
+    assert np.allclose(forest.predict(x), want, atol=1e-9)
+    explainer = PathShap(forest)
+    assert np.allclose(explainer.base + explainer.values(x).sum(axis=1), want, atol=1e-9)
+
+
 def test_stump_worked_case():
     stump = TreeEnsemble([np.array([0, -1, -1])], [np.array([0.5, 0, 0])], [np.array([1, 0, 0])],
                          [np.array([2, 0, 0])], [np.array([10.0, 6.0, 4.0])],
