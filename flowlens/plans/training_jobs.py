@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.batches import map_batches, spread
 from flowlens.functions.hashing import uniform
-from flowlens.models import boosting
+from flowlens.models import boosting, margins
 from flowlens.models import training as tr
 from flowlens.operators import features as feat
 from flowlens.operators import metrics, sampling
@@ -90,62 +90,35 @@ def fit_linear_svm(spark: SparkSession, root: str) -> DataFrame:
     """One hinge-loss linear classifier per family; per-class margins of test rows."""
     out = job_dir(spark, "fit_linear_svm")
     train, test = _splits(spark, root, out)
-    models = tr.fit_linear_svms(train, CLASSES)
-    for c, m in enumerate(models):
-        if m is not None:
-            m.write().save(f"{out}/class_{c}")
-    return tr.svm_margins(models, test, CLASSES)
-
-
-def _rff(df: DataFrame, weights, offsets) -> DataFrame:
-    mapped = feat.rff_transform(df, weights, offsets, "features", "rff", keep=["row_id", "label_id"])
-    return mapped.select("row_id", "label_id", F.col("rff").alias("features"))
-
-
-def _rbf_svm(train: DataFrame, dim: int, iterations: int = 20, seed: int = 0):
-    weights, offsets = feat.rff_parameters(dim, 100, 1.0, seed)
-    models = tr.fit_linear_svms(_rff(train, weights, offsets).cache(), CLASSES, iterations=iterations)
-    return weights, offsets, models
+    model = margins.fit_margins(train, CLASSES)
+    _write_json(spark, f"{out}/model", model.to_dict())
+    return margins.score_margins(model, test)
 
 
 def fit_rbf_svm(spark: SparkSession, root: str) -> DataFrame:
-    """Random Fourier features (100, gamma 1) then per-class hinge loss for 20 iterations."""
+    """Random Fourier features (100, gamma 1), then per-class hinge loss for 20 iterations."""
     out = job_dir(spark, "fit_rbf_svm")
     train, test = _splits(spark, root, out)
-    weights, offsets, models = _rbf_svm(train, len(lab_flows.top15(spark, root)))
-    _write_json(spark, f"{out}/feature_map", {"weights": weights.tolist(), "offsets": offsets.tolist()})
-    for c, m in enumerate(models):
-        if m is not None:
-            m.write().save(f"{out}/class_{c}")
-    return tr.svm_margins(models, _rff(test, weights, offsets), CLASSES)
+    model = rbf_svm(train, len(lab_flows.top15(spark, root)), CLASSES)
+    _write_json(spark, f"{out}/model", model.to_dict())
+    return margins.score_margins(model, test)
 
 
-def calibrated_rbf_svm(train: DataFrame, test: DataFrame, dim: int, folds: int = 3):
-    """Out-of-fold Platt calibration of the random-feature SVM; returns (params, scored test)."""
-    fold = F.floor(uniform("row_id", "calibration", 0) * folds).cast("int")
-    tagged = train.withColumn("_fold", fold).cache()
-    held = []
-    for k in range(folds):
-        w, b, models = _rbf_svm(tagged.where(F.col("_fold") != k).drop("_fold"), dim)
-        held.append(tr.svm_margins(models, _rff(tagged.where(F.col("_fold") == k).drop("_fold"), w, b), CLASSES))
-    oof = held[0]
-    for h in held[1:]:
-        oof = oof.unionByName(h)
-    params = tr.platt_fit(oof.cache(), CLASSES)
-    w, b, models = _rbf_svm(train, dim)
-    return params, (w, b, models), tr.platt_apply(tr.svm_margins(models, _rff(test, w, b), CLASSES), params)
+def rbf_svm(train: DataFrame, dim: int, classes: int, folds: int = 0) -> margins.MarginModel:
+    """Hinge-loss classifiers on 100 random features; with ``folds``, calibrated on left-out rows."""
+    if folds:
+        train = train.withColumn("fold", F.floor(uniform("row_id", "calibration", 0) * folds).cast("int"))
+    feature_map = margins.FourierFeatures(*feat.rff_parameters(dim, 100, 1.0, 0))
+    return margins.fit_margins(train, classes, iterations=20, feature_map=feature_map, folds=folds)
 
 
 def calibrate_margins(spark: SparkSession, root: str) -> DataFrame:
     """Class probabilities from the random-feature SVM's margins by out-of-fold sigmoid fits."""
     out = job_dir(spark, "calibrate_margins")
     train, test = _splits(spark, root, out)
-    params, (w, b, models), scored = calibrated_rbf_svm(train, test, len(lab_flows.top15(spark, root)))
-    _write_json(spark, f"{out}/calibration", {"sigmoids": params, "weights": w.tolist(), "offsets": b.tolist()})
-    for c, m in enumerate(models):
-        if m is not None:
-            m.write().save(f"{out}/class_{c}")
-    return scored
+    model = rbf_svm(train, len(lab_flows.top15(spark, root)), CLASSES, folds=3)
+    _write_json(spark, f"{out}/model", model.to_dict())
+    return tr.score_numpy(model, test)
 
 
 # Hidden layer widths follow from the number of inputs d.
