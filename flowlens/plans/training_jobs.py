@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.batches import map_batches, spread
 from flowlens.functions.hashing import uniform
-from flowlens.models import boosting, margins
+from flowlens.models import boosting, margins, networks
 from flowlens.models import training as tr
 from flowlens.operators import features as feat
 from flowlens.operators import metrics, sampling
@@ -123,33 +123,34 @@ def calibrate_margins(spark: SparkSession, root: str) -> DataFrame:
 
 # Hidden layer widths follow from the number of inputs d.
 NETWORK_PRESETS = {
-    "lab_dnn": {"hidden": lambda d: [d + 1, d + 1], "activation": "linear", "dropout": 0.0, "epochs": 5, "batch": 1024, "lr": 1e-2},
-    "sensor_dnn": {"hidden": lambda d: [d + 1], "activation": "relu", "dropout": 0.1, "epochs": 5, "batch": 1024, "lr": 1e-2},
-    "mlp": {"hidden": lambda d: [100], "activation": "relu", "dropout": 0.0, "epochs": 200, "batch": 200},
-    "framework_dnn": {"hidden": lambda d: [128, 64], "activation": "relu", "dropout": 0.0, "epochs": 50, "batch": 32},
+    "lab_dnn": {"hidden": lambda d: [d + 1, d + 1], "activation": "linear", "dropout": 0.0, "epochs": 5, "batch": 1024, "rate": 1e-2},
+    "sensor_dnn": {"hidden": lambda d: [d + 1], "activation": "relu", "dropout": 0.1, "epochs": 5, "batch": 1024, "rate": 1e-2},
+    "mlp": {"hidden": lambda d: [100], "activation": "relu", "dropout": 0.0, "epochs": 200, "batch": 200, "rate": 1e-3},
+    "framework_dnn": {"hidden": lambda d: [128, 64], "activation": "relu", "dropout": 0.0, "epochs": 50, "batch": 32, "rate": 1e-3},
 }
 
 
-def train_network(train: DataFrame, dim: int, preset: str, holdout: bool = True, classes: int = CLASSES):
+def train_network(train: DataFrame, test: DataFrame | None, dim: int, preset: str, classes: int = CLASSES):
+    """Train a preset on all of ``train``; returns the network and the figures of every epoch."""
     cfg = NETWORK_PRESETS[preset]
-    if holdout:
-        roles = sampling.validation_holdout(train.select("row_id")).select("row_id", "role")
-        tagged = train.join(roles, "row_id")
-        fit_rows, valid = tagged.where(F.col("role") == "fit").drop("role"), tagged.where(F.col("role") == "validation").drop("role")
-    else:
-        fit_rows, valid = train, None
-    return tr.fit_network(fit_rows.cache(), valid, [dim, *cfg["hidden"](dim), classes], cfg["activation"], cfg["dropout"],
-                          cfg["epochs"], cfg["batch"], lr=cfg.get("lr", 1e-3))
+    return networks.fit_network(train, test, [dim, *cfg["hidden"](dim), classes], cfg["activation"], cfg["dropout"],
+                                cfg["epochs"], cfg["batch"], cfg["rate"])
+
+
+def save_network(spark: SparkSession, path: str, net: networks.Network) -> None:
+    _write_json(spark, path, [[w.tolist(), b.tolist()] for w, b in net.params])
 
 
 def fit_dense_network(spark: SparkSession, root: str) -> DataFrame:
     """Two linear hidden layers of 16 and a softmax output, Adam for 5 epochs, batches of 1024,
-    with per-epoch training and validation loss recorded."""
+    with the loss on training and held-out rows recorded for each epoch."""
     out = job_dir(spark, "fit_dense_network")
     train, test = _splits(spark, root, out)
-    net, history = train_network(train, len(lab_flows.top15(spark, root)), "lab_dnn")
-    spark.createDataFrame(history, "epoch int, train_loss double, validation_loss double").write.parquet(f"{out}/losses")
-    _write_json(spark, f"{out}/weights", [[w.tolist(), b.tolist()] for w, b in net.params])
+    roles = sampling.validation_holdout(train.select("row_id")).select("row_id", "role")
+    fit_rows, held = (train.join(roles.where(F.col("role") == role), "row_id").drop("role") for role in ("fit", "validation"))
+    net, history = train_network(fit_rows, held, len(lab_flows.top15(spark, root)), "lab_dnn")
+    spark.createDataFrame([h[:3] for h in history], "epoch int, train_loss double, validation_loss double").write.parquet(f"{out}/losses")
+    save_network(spark, f"{out}/weights", net)
     return tr.score_numpy(net, test)
 
 

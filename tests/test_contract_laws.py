@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from flowlens.explain import gradients
-from flowlens.models import training
+from flowlens.models import margins, networks
 from flowlens.operators.features import one_vs_rest_f
 from flowlens.sources.kdd import parse_lines
 
@@ -14,7 +14,7 @@ def test_network_does_not_depend_on_arrow_batches(spark):
     before = spark.conf.get(key)
     for size in ("10000", "60"):
         spark.conf.set(key, size)
-        net, history = training.fit_network(rows, rows, [2, 8, 3], epochs=30, batch=50, lr=1e-2)
+        net, history = networks.fit_network(rows, rows, [2, 8, 3], epochs=30, batch=50, rate=1e-2)
         losses.append(history)
         weights.append(net.params[0][0])
     spark.conf.set(key, before)
@@ -22,13 +22,6 @@ def test_network_does_not_depend_on_arrow_batches(spark):
     assert losses[0][-1][2] < losses[0][0][2] / 2
 
 
-def test_many_tasks_average_their_weights(spark, monkeypatch):
-    monkeypatch.setattr(training, "ROWS_PER_TASK", 200)
-    rows = spark.range(500).selectExpr("id AS row_id", "cast(id % 2 AS int) AS label_id", "array(cast(id % 2 AS double)) AS features")
-    _, history = training.fit_network(rows, None, [1, 4, 2], epochs=6, batch=20, lr=5e-2)
-    assert [h[0] for h in history] == [1, 2, 3, 4, 5, 6] and history[-1][1] < history[0][1]
-
-
 def test_anova_reports_a_class_without_rows(spark):
     rows = spark.createDataFrame([(0, 1.0), (0, 2.0), (0, 3.0), (1, 5.0), (1, 6.0), (1, 7.0)], "class_id int, x double")
     got = {c: f for c, _, f in one_vs_rest_f(rows, ["x"], classes=[0, 1, 4])}
@@ -36,9 +29,10 @@ def test_anova_reports_a_class_without_rows(spark):
 
 
 def test_absent_class_never_wins(spark):
-    test = spark.createDataFrame([(1, 0, [0.0])], "row_id long, label_id int, features array<double>")
-    row = training.svm_margins([None, None], test, 2).first()
-    assert max(row.margins) <= training.ABSENT_MARGIN and np.isfinite(row.margins).all()
+    rows = spark.createDataFrame([(1, 1, [0.0]), (2, 1, [1.0])], "row_id long, label_id int, features array<double>")
+    for row in margins.score_margins(margins.fit_margins(rows, 3), rows).collect():
+        assert row.margins[0] == row.margins[2] == margins.ABSENT_MARGIN and np.isfinite(row.margins).all()
+        assert row.prediction == 1
 
 
 def test_lines_are_split_once(spark):
