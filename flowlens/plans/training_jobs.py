@@ -18,6 +18,7 @@ from flowlens.functions.batches import map_batches, spread
 from flowlens.functions.hashing import uniform
 from flowlens.models import boosting, margins, networks
 from flowlens.models import training as tr
+from flowlens.models.neighbours import knn_scores
 from flowlens.operators import features as feat
 from flowlens.operators import metrics, sampling
 from flowlens.operators.clean import scale_by_max
@@ -83,7 +84,7 @@ def knn_classify(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Majority vote of the k nearest training flows (exact Euclidean distance)."""
     out = job_dir(spark, "knn_classify")
     train, test = _splits(spark, root, out)
-    return tr.knn_scores(train, test, CLASSES, k).select("row_id", "label_id", "probability", "prediction")
+    return knn_scores(train, test, CLASSES, k)
 
 
 def fit_linear_svm(spark: SparkSession, root: str) -> DataFrame:

@@ -1,28 +1,40 @@
 import numpy as np
+import pytest
 
-from flowlens.models import training as tr
+from flowlens.models import neighbours
 from flowlens.plans.images import fit_layout
 
 
-def test_knn_matches_brute_force(spark):
+@pytest.mark.parametrize("group_rows, part_queries", [(2048, 8192), (16, 7), (3, 8192)])
+def test_knn_matches_brute_force(spark, monkeypatch, group_rows, part_queries):
+    monkeypatch.setattr(neighbours, "PART_QUERIES", part_queries)
+    monkeypatch.setattr(neighbours, "MAX_PIVOTS", 12)
     rng = np.random.default_rng(0)
-    # made-up points with repeated rows so distance ties are exercised
-    train = rng.integers(0, 4, size=(60, 3)).astype(float)
-    labels = rng.integers(0, 3, size=60)
-    test = rng.integers(0, 4, size=(25, 3)).astype(float)
-    tdf = spark.createDataFrame([(i, int(labels[i]), train[i].tolist()) for i in range(60)],
+    # made-up points with repeated rows so distance ties are exercised; most lie in one place
+    train = rng.integers(0, 4, size=(90, 3)).astype(float)
+    train[:40] = 1
+    labels = rng.integers(0, 3, size=90)
+    test = np.vstack([rng.integers(0, 4, size=(25, 3)), rng.normal(2, 9, (10, 3))]).astype(float)
+    tdf = spark.createDataFrame([(i, int(labels[i]), train[i].tolist()) for i in range(90)],
                                 "row_id long, label_id int, features array<double>")
-    sdf = spark.createDataFrame([(1000 + i, 0, test[i].tolist()) for i in range(25)],
+    sdf = spark.createDataFrame([(1000 + i, 0, test[i].tolist()) for i in range(35)],
                                 "row_id long, label_id int, features array<double>")
-    got = {r["row_id"]: r for r in tr.knn_scores(tdf, sdf, 3, k=5, block_rows=16).collect()}
-    for i in range(25):
+    got = {r["row_id"]: r for r in neighbours.knn_scores(tdf, sdf, 3, k=5, group_rows=group_rows).collect()}
+    assert len(got) == 35
+    for i in range(35):
         d = np.sqrt(((train - test[i]) ** 2).sum(axis=1))
-        nn = np.lexsort((np.arange(60), d))[:5]
+        nn = np.lexsort((np.arange(90), d))[:5]
         votes = np.bincount(labels[nn], minlength=3) / 5
         assert np.allclose(got[1000 + i]["probability"], votes)
         assert got[1000 + i]["prediction"] == int(np.argmax(votes))
 
 
+def test_knn_with_fewer_rows_than_neighbours(spark):
+    rows = spark.createDataFrame([(1, 0, [0.0]), (2, 1, [1.0]), (3, 1, [9.0])], "row_id long, label_id int, features array<double>")
+    for row in neighbours.knn_scores(rows, rows, 2, k=5, group_rows=1).collect():
+        assert np.allclose(row.probability, [1 / 3, 2 / 3])
+
+
 def test_layout_is_a_permutation_and_improves_cost():
     rng = np.random.default_rng(1)
     d = 16
