@@ -8,12 +8,12 @@ languages, where each switch costs a fixed penalty, so one odd word doesn't brea
 from __future__ import annotations
 
 import functools
-import re
 import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from flowlens.llm.batches import map_texts
 from flowlens.llm.labels import bounded_sample, remainder
 from flowlens.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 # Character runs that describe a word, which is padded by one space on either side.
 RUN_LENGTHS = (1, 2, 3, 4)
 # The model is fitted on so many labelled documents at most, and keeps so many runs per language.

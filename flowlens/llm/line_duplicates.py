@@ -19,8 +19,8 @@ from flowlens.llm.words import Words, mix, powers, seeds
 from flowlens.session import job_dir
 from flowlens.sources.tables import read_table
 
-# Shorter lines ("Yes.", "Chapter 2") repeat by nature and stay.
-MIN_WORDS = 5
+# Lines to be removed have so many words; shorter ones ("Yes.", "Chapter 2") repeat by nature.
+MIN_REMOVED_WORDS = 5
 # From so many words on, a line that differs by one word counts as the same line.
 MIN_EDIT_WORDS = 10
 _FIRST_HALF, _LAST_HALF, _SAME_PLACE, _SHORTER = seeds(4, 90)
@@ -85,7 +85,7 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 def _read_lines(part: pa.RecordBatch) -> dict:
     lines = Lines(*text_buffer(part.column("text")))
-    long = np.flatnonzero(lines.sizes >= MIN_WORDS)
+    long = np.flatnonzero(lines.sizes)
     halves = np.stack([h[long] for h in lines.halves()], axis=1).astype(np.uint64).view(np.int64)
     near = lines.sizes[long] >= MIN_EDIT_WORDS
     offsets = np.append(0, np.cumsum(near * 4)).astype(np.int32)
@@ -119,13 +119,14 @@ def _verify(part: pa.RecordBatch) -> dict:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines of ``docs`` (doc_id, text) that repeat an earlier line: columns doc_id and line.
+    """The lines of ``docs`` (doc_id, text) that repeat an earlier line: columns doc_id, line, hash and n_words.
 
     Lines are numbered from 0 and ordered by doc_id, then number; words are compared without case
     and punctuation. A line goes if any earlier line has the same words or, from ten words on, the
     same up to one changed, added or missing word, whether that earlier line itself stays or not.
-    Lines under five words never go. Rows without doc_id or text have no part in it, and rows that
-    repeat a doc_id and text count as one document.
+    Lines without words never go. Rows without doc_id or text have no part in it, and rows that
+    repeat a doc_id and text count as one document. Of different texts with one doc_id, a line that
+    stands at the same number in both isn't a repeat; ``hash`` tells which text's line is meant.
     """
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "line_duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).dropna()
@@ -162,24 +163,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = (distinct.join(gone, "first", "left").where("edited or first != last")
                 .select("hash", "n_words", "first", F.coalesce("edited", F.lit(False)).alias("edited")))
     return (lines.join(repeated, ["hash", "n_words"]).where(F.col("edited") | (place != F.col("first")))
-            .select("doc_id", "line").distinct())
+            .select("doc_id", "line", "hash", "n_words").distinct())
 
 
 def _without_lines(part: pa.RecordBatch) -> dict:
-    texts = part.column("text").to_pylist()
+    texts, own = part.column("text").to_pylist(), Lines(*text_buffer(part.column("text")))
+    hashes, first = own.hashes().view(np.int64), np.searchsorted(own.rows, np.arange(part.num_rows))
     for row, gone in enumerate(part.column("gone").to_pylist()):
         if gone:
-            lines, gone = texts[row].split("\n"), set(gone)
-            texts[row] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+            lines, gone = texts[row].split("\n"), {(g["line"], g["hash"]) for g in gone}
+            texts[row] = "\n".join(x for i, x in enumerate(lines)
+                                   if first[row] + i >= len(hashes) or (i, hashes[first[row] + i]) not in gone)
     return {"fields": part.column("fields"), "text": pa.array(texts, pa.string()), "gone": part.column("gone")}
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without its repeated lines; a document that loses words and keeps none goes.
+def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_REMOVED_WORDS) -> DataFrame:
+    """``docs`` without its repeated lines of ``min_words`` or more; a document that loses words and keeps none goes.
 
     The columns stay as they are.
     """
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line").alias("gone"))
+    gone = (repeated_lines(docs).where(F.col("n_words") >= min_words).groupBy(F.col("doc_id").alias("_id"))
+            .agg(F.collect_list(F.struct("line", "hash")).alias("gone")))
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("fields")
     joined = docs.select(others, F.col("text").cast("string")).join(gone, F.col("fields.doc_id") == F.col("_id"), "left")
     schema = joined.select("fields", "text", "gone").schema
@@ -190,7 +194,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 def repeated_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per document of the documents table: its lines, and which of them repeat an earlier line."""
     docs = read_table(spark, root, "documents")
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.array_sort(F.collect_list("line")).alias("repeated"))
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("repeated"))
     counts = docs.select("doc_id", F.size(F.split("text", "\n")).cast("bigint").alias("n_lines"))
     return counts.join(gone, "doc_id", "left").select(
         "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),

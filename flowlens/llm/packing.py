@@ -45,7 +45,7 @@ class SumOfSquares:
         now, after = self.counts[:room + 1], self.counts[size:].copy()
         after[-1] = -1  # a full sequence is closed and no longer counts
         change = np.where(now > 0, 2 * (after - now) + 2, np.iinfo(np.int64).max)
-        change[-1] -= 1 if now[-1] > 0 else 0
+        change[-1] += 1 if now[-1] > 0 else 0
         change[0] = 2 * after[0] + 1
         return int(room - np.argmin(change[::-1]))  # of equal choices, the fullest
 

@@ -15,8 +15,6 @@ from flowlens.llm.labels import remainder
 from flowlens.session import cut_lineage
 from flowlens.sources.tables import read_table
 
-# Levels of the tree; deeper segments count as one.
-MAX_DEPTH = 4
 # Standard errors by which the purity of a branch must differ from its siblings' median to stay apart.
 # More siblings take more labels: 4 bad pages stand out among ten good siblings, 8 among a million.
 APART = 3.0
@@ -30,8 +28,6 @@ RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-# Opening characters by which a page is matched with a labelled document.
-OPENING = 40
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -53,12 +49,13 @@ def path_templates(pages: DataFrame) -> DataFrame:
     """Add template and purity to ``pages``, which has host, path and good (0 to 1, null if unlabelled).
 
     Purity is the smoothed share of good pages of the host's template; with no labels at all it is 1.
+    The tree goes as deep as labelled paths do; what unlabelled paths have below that is one wildcard.
     """
     rows = pages.withColumns({"template": F.lit(""), "_left": F.filter(F.split("path", "/"), lambda s: s != "")})
     labelled, good = F.count("good").alias("labelled"), F.sum("good").alias("good")
-    for depth in range(MAX_DEPTH):
-        rest = F.array_join("_left", "/") if depth == MAX_DEPTH - 1 else F.get("_left", F.lit(0))
-        rows = cut_lineage(rows.withColumn("_segment", F.when(F.size("_left") > 0, rest)))
+    depth = rows.where("good IS NOT NULL").agg(F.max(F.size("_left"))).first()[0] or 0
+    for _ in range(depth):
+        rows = cut_lineage(rows.withColumn("_segment", F.get("_left", F.lit(0))))
         children = rows.where("_segment IS NOT NULL").groupBy("host", "template", "_segment").agg(labelled, good)
         share = F.col("good") / F.col("labelled")
         nodes = children.groupBy("host", "template").agg(
@@ -74,7 +71,8 @@ def path_templates(pages: DataFrame) -> DataFrame:
         step = F.when(F.col("_segment").isNull(), "").when(F.col("_apart"), F.concat(F.lit("/"), "_segment")).otherwise("/*")
         rows = (rows.join(apart, ["host", "template", "_segment"], "left")
                 .withColumns({"template": F.concat("template", step), "_left": F.slice("_left", 2, 1 << 30)}).drop("_segment", "_apart"))
-    rows = cut_lineage(rows.drop("_left"))
+    deeper = F.when(F.size("_left") > 0, "/*").otherwise("")
+    rows = cut_lineage(rows.withColumn("template", F.concat("template", deeper)).drop("_left"))
     counts = rows.groupBy("host", "template").agg(labelled, good).na.fill(0)
     hosts = counts.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("good").alias("host_good"))
     n, total = hosts.agg(F.sum("host_labelled"), F.sum("host_good")).first()
@@ -99,21 +97,26 @@ def judge_pages(pages: DataFrame, rules=RULES) -> DataFrame:
         "page_id", "host", "path", "_rule.rule", F.coalesce("_rule.verdict", by_template).alias("verdict"), "template", "purity")
 
 
-def _opening(text: Column) -> Column:
-    return F.translate(F.substring(text, 1, OPENING), "\n", " ")
-
-
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Verdicts for the pages table; a page is labelled by the documents that open with its headline.
+    """Verdicts for the pages table; a page is labelled by the documents that open with its whole headline.
 
     Such a document is good if its quality is and it isn't toxic. Held-out documents label nothing.
     """
-    labels = read_table(spark, root, "labels").where(remainder("doc_id", 5) != 0).select(
-        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double").alias("good")).dropna()
-    documents = read_table(spark, root, "documents").select("doc_id", _opening(F.col("text")).alias("opening"))
-    openings = documents.join(labels, "doc_id").groupBy("opening").agg(F.avg("good").alias("good")).where("opening != ''")
     headline = F.regexp_extract("html", r"(?s)<h1[^>]*>(.*?)</h1>", 1)
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")):
         headline = F.replace(headline, F.lit(entity), F.lit(char))
-    pages = read_table(spark, root, "pages").select("page_id", "url", _opening(headline).alias("opening"))
-    return judge_pages(pages.join(openings, "opening", "left"))
+    headline = F.nullif(F.translate(headline, "\n", " "), F.lit(""))
+    pages = read_table(spark, root, "pages").select("page_id", "url", headline.alias("headline"))
+
+    labels = read_table(spark, root, "labels").where(remainder("doc_id", 5) != 0).select(
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double").alias("good")).dropna()
+    documents = read_table(spark, root, "documents").select("doc_id", F.translate("text", "\n", " ").alias("text"))
+    # Every labelled document opens with one text of each length that headlines have.
+    lengths = [r[0] for r in pages.select(F.length("headline")).distinct().dropna().collect()]
+    fitting = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("text"))
+    openings = (documents.join(labels, "doc_id").select("good", F.explode(F.transform(
+        fitting, lambda n: F.xxhash64(F.substring("text", F.lit(1), n)))).alias("opening"))
+        .groupBy("opening").agg(F.avg("good").alias("good")))
+    titled = pages.where("headline IS NOT NULL").join(openings, F.xxhash64("headline") == F.col("opening"), "left")
+    untitled = pages.where("headline IS NULL").withColumn("good", F.lit(None).cast("double"))
+    return judge_pages(titled.select("page_id", "url", "good").union(untitled.select("page_id", "url", "good")))

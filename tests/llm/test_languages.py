@@ -28,7 +28,7 @@ def test_paths_are_optimal():
 
 
 def test_spans_of_mixed_text(documents, model):
-    texts = [f"{ENGLISH}. {GERMAN}!", f"{RUSSIAN} the {RUSSIAN}", None, "", "12 -- 3", GERMAN * 500]
+    texts = [f"{ENGLISH}. {GERMAN}!", f"{RUSSIAN} the {RUSSIAN}", None, "", "½ ② 12 -- 3", GERMAN * 500]
     rows = identify_languages(documents(enumerate(texts)), model).orderBy("doc_id").collect()
     assert [(s.lang, s.first_word) for s in rows[0].spans] == [("en", 0), ("de", len(ENGLISH.split()))]
     assert [r.lang for r in rows[1:]] == ["ru", "und", "und", "und", "de"]

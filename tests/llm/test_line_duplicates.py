@@ -18,7 +18,7 @@ def brute_force(docs):
     for doc_id, text in sorted((d for d in docs if d[0] is not None and d[1] is not None)):
         for number, line in enumerate(text.split("\n")):
             w = re.findall(r"[^\W_]+", line.lower())
-            if len(w) < 5:
+            if not w:
                 continue
             bound = lambda v: 1 if min(len(v), len(w)) >= 10 else 0
             if any(abs(len(v) - len(w)) <= 1 and distance(v, w) <= bound(v) for v in seen):
@@ -49,6 +49,19 @@ def test_word_edits():
     assert not within_one_edit("a b c", "b c d") and not within_one_edit("a b c d", "a x c y")
 
 
+def test_texts_with_one_id_lose_only_their_own_repeats(documents):
+    line = "the same words stand in this line"
+    docs = documents([(1, line), (2, f"first\n{line}"), (2, "first\nbut this line stands nowhere else")])
+    assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == [
+        "first", "first\nbut this line stands nowhere else", line]
+
+
+def test_short_repeats_are_found_and_may_be_removed(documents):
+    docs = documents([(1, "All rights reserved"), (2, "Own.\nall rights reserved!\n--")])
+    assert [(r.doc_id, r.line) for r in repeated_lines(docs).collect()] == [(2, 1)]
+    assert {r.text for r in drop_repeated_lines(docs, min_words=1).collect()} == {"All rights reserved", "Own.\n--"}
+
+
 def test_text_keeps_earliest_lines(documents):
     line = "Subscribe to our weekly letter for all the latest news from the town"
     docs = documents([(1, f"Own text.\n{line}\nYes."), (2, f"{line}!\nYes."), (3, line.replace("town", "city")), (4, None), (4, None), (5, "")])

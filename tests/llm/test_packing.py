@@ -1,10 +1,11 @@
 import os
 import struct
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from flowlens.llm.packing import pack_documents
+from flowlens.llm.packing import SumOfSquares, pack_documents
 
 
 @pytest.fixture(scope="module")
@@ -40,5 +41,22 @@ def test_sequences_have_no_gaps_and_no_padding(documents, vocabulary):
         assert end <= 256 and end & (end - 1) == 0
 
 
+def test_level_has_the_least_sum_of_squares():
+    draw = np.random.default_rng(4)
+    for _ in range(500):
+        packer = SumOfSquares(16, 100, None)
+        packer.counts[1:16] = draw.integers(0, 4, 15)
+        size = int(draw.integers(1, 16))
+
+        def squares(level):
+            counts = packer.counts.copy()
+            counts[level] -= level > 0
+            counts[level + size] += level + size < 16
+            return (counts ** 2).sum()
+
+        allowed = [0, *(level for level in range(1, 17 - size) if packer.counts[level])]
+        assert squares(packer.level_for(size)) == min(map(squares, allowed))
+
+
 def test_empty_table(documents, vocabulary):
     assert pack_documents(documents([]), vocabulary).count() == 0

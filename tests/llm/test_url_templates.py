@@ -35,6 +35,12 @@ def test_bad_branch_is_rejected_among_many_sections(spark):
     assert all((r.verdict == "block") == ("/spam/" in r.path) for r in got.values())
 
 
+def test_bad_branch_is_rejected_at_any_depth(spark):
+    rows = [(f"http://site.org/a/b/c/d/{part}/{i}", int(part != "spam")) for part in ("news", "spam", "sport", "x") for i in range(60)]
+    got = judged(spark, rows + [("http://site.org/a/b/c/d/spam/new", None)])
+    assert all((r.verdict == "block") == ("/spam/" in r.path) for r in got.values()) and len(got) == 241
+
+
 def test_whole_table_and_empty_table(spark, small):
     found = page_verdicts(spark, small)
     assert found.count() == spark.read.parquet(f"{small}/pages.parquet").count()
