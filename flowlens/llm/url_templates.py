@@ -111,12 +111,19 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").where(remainder("doc_id", 5) != 0).select(
         "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double").alias("good")).dropna()
     documents = read_table(spark, root, "documents").select("doc_id", F.translate("text", "\n", " ").alias("text"))
-    # Every labelled document opens with one text of each length that headlines have.
-    lengths = [r[0] for r in pages.select(F.length("headline")).distinct().dropna().collect()]
-    fitting = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("text"))
-    openings = (documents.join(labels, "doc_id").select("good", F.explode(F.transform(
-        fitting, lambda n: F.xxhash64(F.substring("text", F.lit(1), n)))).alias("opening"))
-        .groupBy("opening").agg(F.avg("good").alias("good")))
+    # Documents first meet headlines by an opening whose length is a power of two, of which each text has
+    # few, and only where one agrees do they try the lengths of whole headlines.
+    size = F.expr("shiftleft(1, length(bin(length(headline))) - 1)")
+    heads = pages.where("headline IS NOT NULL").select(
+        size.alias("size"), F.xxhash64(F.substring("headline", F.lit(1), size)).alias("start"), F.length("headline").alias("n")).distinct()
+    sizes = F.array(*[F.lit(r[0]) for r in heads.select("size").distinct().collect()]).cast("array<int>")   # 31 at most
+    starts = (documents.join(labels, "doc_id").select("good", "text", F.explode(sizes).alias("size"))
+              .where(F.length("text") >= F.col("size"))
+              .select("good", "size", F.xxhash64(F.substring("text", F.lit(1), F.col("size"))).alias("start"),
+                      F.substring("text", F.lit(1), 2 * F.col("size") - 1).alias("text")))
+    openings = (starts.join(heads, ["size", "start"]).where(F.length("text") >= F.col("n"))
+                .groupBy(F.xxhash64(F.substring("text", F.lit(1), F.col("n"))).alias("opening"))
+                .agg(F.avg("good").alias("good")))
     titled = pages.where("headline IS NOT NULL").join(openings, F.xxhash64("headline") == F.col("opening"), "left")
     untitled = pages.where("headline IS NULL").withColumn("good", F.lit(None).cast("double"))
     return judge_pages(titled.select("page_id", "url", "good").union(untitled.select("page_id", "url", "good")))
