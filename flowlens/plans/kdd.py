@@ -173,9 +173,16 @@ def select_k_best_features(spark: SparkSession, root: str, k: int = 15) -> DataF
     return k_best(anova_f_scores(spark, root), k)
 
 
-def prepared_features(spark: SparkSession, root: str) -> DataFrame:
+def feature_names(spark: SparkSession, root: str) -> list[str]:
+    """The columns of the feature vector of ``prepared_features``, in order."""
+    rows = sorted(collect_small(vocabulary(_records(spark, root))), key=lambda r: r["position"])
+    return [*kdd.NUMERIC_FIELDS, *(f"{r['column_name']}_{r['value']}" for r in rows)]
+
+
+def prepared_features(spark: SparkSession, root: str, unnamed: bool = False) -> DataFrame:
     """line_id, split (train/test), class_id and the feature vector: 38 standardised fields then
-    the train-vocabulary indicators. Lines with a label outside the taxonomy are left out."""
+    the train-vocabulary indicators. Lines with a label outside the taxonomy are left out, or have
+    a null class_id if ``unnamed``."""
     recs = _records(spark, root)
     vocab_rows = collect_small(vocabulary(recs))
     std = standardized(recs)
@@ -183,7 +190,7 @@ def prepared_features(spark: SparkSession, root: str) -> DataFrame:
                   for r in sorted(vocab_rows, key=lambda r: r["position"])]
     tax = label_map(spark, root, "nslkdd").select(F.col("raw_label").alias("label"), F.col("class_id").cast("int"))
     base = recs.select("line_id", "label", *kdd.CATEGORY_FIELDS).join(std, "line_id")
-    labelled = base.join(broadcast_if_small(tax), "label", "inner")
+    labelled = base.join(broadcast_if_small(tax), "label", "left" if unnamed else "inner")
     split = F.when(F.col("file") == kdd.TRAIN_FILE, F.lit("train")).otherwise(F.lit("test"))
     return labelled.select(
         "line_id", split.alias("split"), "class_id",
