@@ -116,8 +116,10 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     size = F.expr("shiftleft(1, length(bin(length(headline))) - 1)")
     heads = pages.where("headline IS NOT NULL").select(
         size.alias("size"), F.xxhash64(F.substring("headline", F.lit(1), size)).alias("start"), F.length("headline").alias("n")).distinct()
-    sizes = F.array(*[F.lit(r[0]) for r in heads.select("size").distinct().collect()]).cast("array<int>")   # 31 at most
-    starts = (documents.join(labels, "doc_id").select("good", "text", F.explode(sizes).alias("size"))
+    sizes = [r[0] for r in heads.select("size").distinct().collect()]   # 31 at most
+    documents = documents.withColumn("text", F.substring("text", 1, 2 * max(sizes, default=1) - 1))     # no headline is longer
+    starts = (documents.join(labels, "doc_id")
+              .select("good", "text", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("size"))
               .where(F.length("text") >= F.col("size"))
               .select("good", "size", F.xxhash64(F.substring("text", F.lit(1), F.col("size"))).alias("start"),
                       F.substring("text", F.lit(1), 2 * F.col("size") - 1).alias("text")))
