@@ -1,10 +1,11 @@
 """Scoring toxic clauses with a weighted finite-state grammar.
 
 Words are mapped to a few symbols (insult, threat, target, ...). Small weighted transducers read the
-symbols of a clause: one notes whom it is aimed at, one negations, one reported speech, one intent
-before a threat, one piled-up insults. Composed into one machine, they turn the weights of a clause's
-words into the weight of the clause, so a denied or quoted insult counts less than one hurled at
-somebody. Insulting words and word stems with their weights are learned from labelled documents.
+symbols of a clause: one notes whom it is aimed at, one negations, one reported speech, one threats
+that name both an intent and a victim, one piled-up insults. Composed into one machine, they turn the
+weights of a clause's words into the weight of the clause. A document is toxic if its clauses weigh
+enough: a plain insult does, a denied or quoted one doesn't, nor does a threatening word alone.
+Insulting words and word stems with their weights are learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ import math
 import re
 from dataclasses import dataclass, field
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.batches import map_texts
-from flowlens.llm.labels import fit_logistic, labelled_documents, logistic, remainder
+from flowlens.llm.labels import labelled_documents, remainder
 from flowlens.sources.tables import read_table
 
 # Words known without any labels, in English, German, French and Spanish.
@@ -32,7 +32,6 @@ VOCABULARY = {
     "negation": "not no never without nicht kein keine nie ohne ne pas jamais sans nunca sin jamás",
     "report": "said says called wrote claimed quote sagte nannte schrieb dit appelé écrit dijo llamó escribió",
 }
-SEED_WEIGHT = 3.0
 # The lexicon is learned from so many labelled documents at most and keeps so many entries.
 SAMPLE_DOCUMENTS, MAX_ENTRIES = 6_000, 3_000
 # Words that share their first letters are learned together, so unseen endings are known too.
@@ -41,6 +40,8 @@ STEMS = (7, 6, 5, 4, 3)
 LEAST_EVIDENCE, LEAST_WEIGHT = 8.0, 1.5
 # A toxic document is explained by so many entries.
 ENOUGH = 3
+# The score is 0.5 where a document weighs this much of a plain insult.
+TOXIC_WEIGHT, STEEPNESS = 0.65, 12.0
 
 _TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]")
 Machine = dict[tuple[str, str], tuple[str, float]]
@@ -49,12 +50,17 @@ Machine = dict[tuple[str, str], tuple[str, float]]
 # state named is the start. A factor at `end` applies to the clause, any other to the word read.
 INSULTS: Machine = {("polite", "insult"): ("insulting", 1.0), ("insulting", "insult"): ("insulting", 1.2),
                     ("insulting", "end"): ("polite", 1.0)}
-THREATS: Machine = {("calm", "intent"): ("intent", 1.0), ("calm", "threat"): ("calm", 0.2),
-                    ("intent", "threat"): ("intent", 1.0), ("intent", "end"): ("calm", 1.0)}
+# A threat is whole once its victim is named, after the verb or between intent and verb.
+THREATS: Machine = {("calm", "intent"): ("intent", 1.0), ("calm", "threat"): ("calm", 0.1), ("calm", "target"): ("calm", 0.0),
+                    ("intent", "threat"): ("threatening", 0.2), ("intent", "target"): ("aimed", 0.0),
+                    ("aimed", "threat"): ("calm", 1.0), ("aimed", "target"): ("aimed", 0.0),
+                    ("threatening", "target"): ("calm", 0.8), ("intent", "end"): ("calm", 1.0),
+                    ("aimed", "end"): ("calm", 1.0), ("threatening", "end"): ("calm", 1.0)}
 TARGETS: Machine = {("nobody", "target"): ("somebody", 1.0), ("somebody", "end"): ("nobody", 1.3)}
-NEGATIONS: Machine = {("plain", "negation"): ("denied", 1.0), ("denied", "insult"): ("plain", 0.4),
-                      ("denied", "threat"): ("plain", 0.2), ("denied", "end"): ("plain", 1.0)}
-REPORTS: Machine = {("direct", "report"): ("reported", 1.0), ("reported", "end"): ("direct", 0.5)}
+NEGATIONS: Machine = {("plain", "negation"): ("denied", 1.0), ("denied", "insult"): ("plain", 0.3),
+                      ("denied", "threat"): ("denied", 0.2), ("denied", "target"): ("denied", 0.2),
+                      ("denied", "end"): ("plain", 1.0)}
+REPORTS: Machine = {("direct", "report"): ("reported", 1.0), ("reported", "end"): ("direct", 0.4)}
 
 
 def compose(*machines: Machine) -> dict[tuple[int, str], tuple[int, float]]:
@@ -73,15 +79,14 @@ GRAMMAR = compose(INSULTS, THREATS, TARGETS, NEGATIONS, REPORTS)
 
 @dataclass
 class ToxicityModel:
-    """Word and stem weights, and a logistic model of a document's clause weights."""
+    """Insulting words and stems (marked by a final *) with weights; a plain insult weighs 1."""
 
     weights: dict[str, float] = field(default_factory=dict)
-    logistic: np.ndarray = field(default_factory=lambda: np.array([1.5, 0.5, -3.0]))
 
     def __post_init__(self):
-        self.symbols = {w: (kind, SEED_WEIGHT) for kind, words in VOCABULARY.items() for w in words.split()}
+        self.symbols = {w: (kind, 1.0) for kind, words in VOCABULARY.items() for w in words.split()}
         self.symbols |= {c: ("end", 0.0) for c in ".!?;\n"}
-        self.symbols |= {w: ("insult", v) for w, v in self.weights.items() if not w.endswith("*")}
+        self.symbols |= {w: ("insult", v) for w, v in self.weights.items() if not w.endswith("*") and w not in self.symbols}
         self.stems = {w[:-1]: ("insult", v) for w, v in self.weights.items() if w.endswith("*")}
 
     def symbol(self, word: str) -> tuple[str, float] | None:
@@ -96,7 +101,7 @@ class ToxicityModel:
         found, number, state, weight = [], 0, 0, 0.0
         for kind, value in itertools.chain((known[t] for t in tokens if t in known), [("end", 0.0)]):
             state, factor = GRAMMAR[state, kind]
-            if kind in ("insult", "threat"):
+            if kind in ("insult", "threat", "target"):
                 weight += value * factor
             elif kind == "end":
                 if weight:
@@ -105,16 +110,16 @@ class ToxicityModel:
         return found
 
 
-def summarise(clauses: list[tuple[int, float]]) -> tuple[float, float]:
-    """What a document is judged by: the weight of all its clauses and of the heaviest one, damped."""
-    weights = [w for _, w in clauses]
-    return math.log1p(sum(weights)), math.log1p(max(weights, default=0.0))
+def toxic_score(clauses: list[tuple[int, float]]) -> float:
+    """A document's score, 0 to 1. Clauses add up by their squares, so many faint ones count for little."""
+    return 1 / (1 + math.exp(STEEPNESS * (math.log1p(TOXIC_WEIGHT) - math.log1p(math.hypot(*[w for _, w in clauses])))))
 
 
 def cover(entries: dict[str, float], documents: list[list[str]]) -> dict[str, float]:
     """The entries, taken in order, that explain documents which the ones before them don't.
 
     Copies of one toxic text share all their words. Once its insults are known, the rest adds nothing.
+    Of entries that begin alike, such as a word and its stems, only the first is kept.
     """
     having: dict[str, list[int]] = {e: [] for e in entries}
     for i, own in enumerate(documents):
@@ -122,31 +127,33 @@ def cover(entries: dict[str, float], documents: list[list[str]]) -> dict[str, fl
             having[entry].append(i)
     explained, kept = [0] * len(documents), {}
     for entry, weight in entries.items():
-        if sum(explained[i] < ENOUGH for i in having[entry]) > 2:
+        begin = entry.rstrip("*")
+        alike = any(begin.startswith(k.rstrip("*")) or k.startswith(begin) for k in kept)
+        if not alike and sum(explained[i] < ENOUGH for i in having[entry]) > 2:
             kept[entry] = weight
             for i in having[entry]:
                 explained[i] += 1
     return kept
 
 
-def _stems(words: Column, size: int) -> Column:
-    longer = F.filter(words, lambda w: F.length(w) > size)
-    return F.transform(longer, lambda w: F.concat(F.substring(w, 1, size), F.lit("*")))
-
-
 def learn_lexicon(docs: DataFrame) -> dict[str, float]:
-    """Log-odds of words and stems (marked by a final *) that toxic documents have far more often.
+    """Words and stems (marked by a final *) that toxic documents have far more often, with weights up to 1.
 
-    ``docs`` has doc_id, text and label (1 for toxic). Each document counts an entry once.
+    ``docs`` has doc_id, text and label (1 for toxic). Each document counts a word once. A stem needs
+    several words: where one makes up more than half of it, only that word is learned. Weights are
+    log-odds in proportion to the largest.
     """
     totals = docs.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     toxic, clean = (float(x or 0) for x in totals)
     if not toxic or not clean:
         return {}
     words = F.array_distinct(F.filter(F.split(F.lower("text"), "[^\\p{L}]+"), lambda w: F.length(w) > 2))
-    stems = [_stems(words, size) for size in STEMS]
-    entries = docs.select("doc_id", "label", F.explode(F.array_distinct(F.concat(words, *stems))).alias("entry"))
-    counted = entries.groupBy("entry").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
+    words = docs.select("doc_id", "label", F.explode(words).alias("word"))
+    stems = [F.when(F.length("word") > size, F.concat(F.substring("word", 1, size), F.lit("*"))) for size in STEMS]
+    entries = words.select("doc_id", "label", "word", F.explode(F.array_compact(F.array("word", *stems))).alias("entry"))
+    by_word = entries.groupBy("entry", "word").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
+    counted = (by_word.groupBy("entry").agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.max("a").alias("most"))
+               .where(~F.col("entry").endswith("*") | (2 * F.col("most") <= F.col("a"))))
     share, rate = F.col("a") / (F.col("a") + F.col("b")), toxic / (toxic + clean)
     evidence = (F.col("a") * F.log(share / rate)
                 + F.when(F.col("b") > 0, F.col("b") * F.log((1 - share) / (1 - rate))).otherwise(0.0))
@@ -156,7 +163,8 @@ def learn_lexicon(docs: DataFrame) -> dict[str, float]:
             .orderBy(F.desc("evidence"), "entry").limit(MAX_ENTRIES).collect())
     chosen = F.broadcast(docs.sparkSession.createDataFrame([(r.entry,) for r in rows], "entry string"))
     own = entries.where("label = 1").join(chosen, "entry").groupBy("doc_id").agg(F.collect_set("entry").alias("own"))
-    return cover({r.entry: r.weight for r in rows}, [r.own for r in own.select("own").collect()])
+    top = max((r.weight for r in rows), default=1.0)
+    return cover({r.entry: r.weight / top for r in rows}, [r.own for r in own.select("own").collect()])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -170,9 +178,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def kernel(part: pa.RecordBatch) -> dict:
         clauses = [shared.value.clauses(text or "") for text in part.column("text").to_pylist()]
-        scores = logistic(np.array([summarise(c) for c in clauses]).reshape(-1, 2), shared.value.logistic)
         kind = pa.list_(pa.struct([("clause", pa.int32()), ("weight", pa.float64())]))
-        return {"doc_id": part.column("doc_id"), "score": pa.array(scores, pa.float64()),
+        return {"doc_id": part.column("doc_id"), "score": pa.array([toxic_score(c) for c in clauses], pa.float64()),
                 "clauses": pa.array([[{"clause": n, "weight": w} for n, w in c] for c in clauses], kind)}
 
     return map_texts(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), kernel,
@@ -180,17 +187,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_toxicity_model(docs: DataFrame) -> ToxicityModel:
-    """Learn the lexicon and the final score from labelled documents (doc_id, text, label).
-
-    Without documents of both labels, the built-in vocabulary and its default score are used.
-    """
-    model = ToxicityModel(learn_lexicon(docs))
-    if not model.weights:
-        return model
-    found = score_toxicity(docs, model).select("doc_id", F.col("clauses.weight").alias("weights"))
-    rows = found.join(docs.select("doc_id", "label"), "doc_id").collect()
-    x = np.array([summarise([(0, w) for w in r.weights]) for r in rows])
-    return ToxicityModel(model.weights, fit_logistic(x, np.array([r.label for r in rows], float), 0.1))
+    """Learn insults from labelled documents (doc_id, text, label); the built-in vocabulary is always known."""
+    return ToxicityModel(learn_lexicon(docs))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

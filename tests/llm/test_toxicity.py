@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.llm.toxicity import GRAMMAR, NEGATIONS, TARGETS, ToxicityModel, compose, document_toxicity, fit_toxicity_model, score_toxicity
+from flowlens.llm.toxicity import (GRAMMAR, NEGATIONS, TARGETS, ToxicityModel, compose, document_toxicity, fit_toxicity_model,
+                                   score_toxicity, toxic_score)
 
 # Made-up sentences for these tests.
 MODEL = ToxicityModel()
@@ -27,8 +28,23 @@ def test_composed_machine_equals_its_parts():
     for symbol in ("negation", "target", "insult", "end"):
         state, step = both[state, symbol]
         factor *= step
-    assert state == 0 and factor == pytest.approx(0.4 * 1.3)
-    assert len({s for s, _ in GRAMMAR}) == 32
+    assert state == 0 and factor == pytest.approx(0.2 * 0.3 * 1.3)
+    assert len({s for s, _ in GRAMMAR}) == 64
+
+
+def test_context_changes_predictions():
+    toxic = ["You are an idiot.", "What an idiot!", "They will kill you.", "Ich werde dich töten.", "Fine. You scum."]
+    clean = ["", "We travel by train to work.", "You are not an idiot.", "The critic said you are an idiot.",
+             "We will beat the eggs.", "They will beat the eggs.", "They will not kill you.", "We have an hour to kill."]
+    assert all(toxic_score(MODEL.clauses(t)) > 0.5 for t in toxic)
+    assert all(toxic_score(MODEL.clauses(t)) < 0.5 for t in clean)
+
+
+def test_one_word_makes_no_stem(spark):
+    texts = [("what trash is this", 1), ("we travel by train", 0), ("a path to the park", 0), ("trees and trains", 0)]
+    rows = [(i, *texts[i % 4]) for i in range(80)]
+    weights = fit_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string, label int")).weights
+    assert "trash" in weights and not any(w.endswith("*") for w in weights)
 
 
 def test_odd_texts(documents):
@@ -57,4 +73,4 @@ def test_held_out_accuracy(spark, medium):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     row = document_toxicity(spark, medium).where("held_out").join(labels, "doc_id").agg(
         F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()
-    assert row[0] > 0.93
+    assert row[0] > 0.95
