@@ -5,6 +5,8 @@ key is a draw in [0, 1), so rows are first cut into equal-width buckets of that
 counted, the counts become offsets through a window over the small count table, and
 ``row_number`` runs inside each bucket only. Bucket sizes stay near ``rows_per_bucket`` even when
 one group holds a third of all rows, because the draw is uniform within every group.
+
+Other keys, such as scores that crowd near 0, are cut into ranges by a sample of their values.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.session import broadcast_if_small
+from flowlens.session import broadcast_if_small, cut_lineage
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
@@ -40,6 +42,12 @@ def positions(df: DataFrame, order: str, tie: str, by: Sequence[str] = (), name:
         "_bucket", "_offset")
 
 
-def group_sizes(df: DataFrame, by: Sequence[str], name: str = "group_rows") -> DataFrame:
-    """Rows per group, as a small table to join back (partial aggregation handles hot groups)."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
+def ordered_ranges(df: DataFrame, by: Sequence[str], order: str, name: str = "_range") -> DataFrame:
+    """Add ``name``: the number of the row's range in the order of ``by`` and then descending ``order``.
+
+    Ranges hold about equally many rows however the values are spread; equal keys share a range. The
+    result is stored, since the cuts come from a sample and must not change between two passes.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *by, F.col(order).desc())
+    return cut_lineage(ranged.withColumn(name, F.spark_partition_id()))

@@ -2,7 +2,7 @@
 outcomes, per-class and pooled figures, classification reports, ROC curves and areas, log loss.
 
 Row-sized inputs are reduced by partial aggregates (counts per detector, class and score) before
-anything is ordered; the only ordered pass (ROC running sums) runs inside score buckets, so no
+anything is ordered; the only ordered pass (ROC running sums) runs inside score ranges, so no
 window spans a whole detector's verdicts in one task.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.ranking import ordered_ranges
 from flowlens.session import broadcast_if_small
 
 CLIP = 1e-15
@@ -146,22 +147,19 @@ def score_counts(eff: DataFrame, classes: int) -> DataFrame:
         F.sum((F.col("actual") != F.col("class_id")).cast("long")).alias("neg"))
 
 
-def running_desc(df: DataFrame, by: list[str], order: str, values: list[str], buckets: int = 1024) -> DataFrame:
-    """Running sums of ``values`` in descending ``order`` within ``by``, computed per bucket of the
-    order value (range-bucketed, so each window sees one slice of distinct scores)."""
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0.0), (bounds["hi"] or 0.0)
-    span = (hi - lo) if hi > lo else 1.0
-    b = F.least(F.greatest(F.floor((F.col(order) - F.lit(lo)) / F.lit(span) * buckets), F.lit(0)),
-                F.lit(buckets - 1)).cast("int")
-    with_b = df.withColumn("_b", b)
-    per_b = with_b.groupBy(*by, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    above = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_b.select(*by, "_b", *[F.coalesce(F.sum(f"_t_{v}").over(above), F.lit(0)).alias(f"_o_{v}")
-                                        for v in values])
-    joined = with_b.join(broadcast_if_small(offsets), [*by, "_b"])
-    inner = Window.partitionBy(*by, "_b").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(*df.columns, *[(F.col(f"_o_{v}") + F.sum(v).over(inner)).alias(f"cum_{v}") for v in values])
+def running_desc(df: DataFrame, by: list[str], order: str, values: list[str]) -> DataFrame:
+    """Running sums of ``values`` in descending ``order`` within ``by``.
+
+    Rows are summed up within ranges of equal size, and each range starts from the sum of those before.
+    """
+    ranged = ordered_ranges(df, by, order)
+    sums = ranged.groupBy(*by, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*by, "_range", *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}")
+                                           for v in values])
+    inner = Window.partitionBy(*by, "_range").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(broadcast_if_small(offsets), [*by, "_range"]).select(
+        *df.columns, *[(F.col(f"_o_{v}") + F.sum(v).over(inner)).alias(f"cum_{v}") for v in values])
 
 
 def roc_points(counts: DataFrame) -> DataFrame:

@@ -13,14 +13,18 @@ exactly-once results across stops and restarts.
   two-day watermark, updating hours as late deliveries arrive.
 * :func:`alert_window_counts` counts sensor flows and bytes per five-minute window of flow start
   and alert, dropping re-sent records within a two-hour watermark.
+* :func:`attack_alerts` scores flows with a forest as they arrive and stores one alert per attack.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowlens.functions.batches import map_batches
+from flowlens.operators.clean import scale_by_max_expr
 from flowlens.operators.metrics import argmax_first
 from flowlens.plans.sensor import normalise_records
 from flowlens.session import broadcast_if_small
@@ -118,3 +122,34 @@ def alert_window_counts(spark: SparkSession, source: str, schema, sink: str, che
 
 def read_alert_windows(spark: SparkSession, sink: str) -> DataFrame:
     return _latest_updates(spark, sink, ["window_start", "alert"], ["flows", "in_bytes", "out_bytes"])
+
+
+def attack_alerts(spark: SparkSession, source: str, schema, maxima: dict[str, float | None], forest, families: DataFrame,
+                  sink: str, checkpoint: str) -> StreamingQuery:
+    """Start (or resume) scoring flows as they arrive; every flow not judged benign (class 0) raises an alert.
+
+    ``maxima`` holds the forest's features in order with the maxima they are scaled by, and
+    ``families`` names class ids (class_id, family). Scores depend on the flow alone, so neither
+    arrival order nor batch boundaries change the alerts.
+    """
+    def kernel(batch):
+        probability = forest.predict(batch["features"])
+        found = np.argmax(probability, axis=1)
+        alerts = np.flatnonzero(found)
+        return {"row_id": batch["row_id"][alerts], "capture": batch["capture"][alerts], "class_id": found[alerts],
+                "confidence": probability[alerts, found[alerts]]}
+
+    flows = spark.readStream.schema(schema).parquet(source).select(
+        "row_id", "capture", F.array(*[scale_by_max_expr(F.col(c), top) for c, top in maxima.items()]).alias("features"))
+    alerts = map_batches(flows, kernel, "row_id long, capture string, class_id int, confidence double")
+    named = alerts.join(broadcast_if_small(families), "class_id", "left")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, sink, batch_id, [])
+
+    return named.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_attack_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts so far; a flow delivered in two files has one alert."""
+    return spark.read.parquet(sink).select("row_id", "capture", "class_id", "family", "confidence").dropDuplicates(["row_id"])
