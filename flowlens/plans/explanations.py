@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.explain import gradients as grad
-from flowlens.explain import quality, summaries
+from flowlens.explain import layouts, quality, summaries
 from flowlens.explain.surrogates import BinnedLime, CoalitionShap, MaskLime
 from flowlens.explain.trees import PathShap, interventional_values
 from flowlens.functions.batches import map_batches, spread
@@ -253,18 +253,24 @@ def _condition(name: str, b: int, edges: np.ndarray) -> str:
     return [f"{name} <= {q[0]}", f"{q[0]} < {name} <= {q[1]}", f"{q[1]} < {name} <= {q[2]}", f"{name} > {q[2]}"][b]
 
 
+# Tasks that the flows of one bin pattern are dealt out to.
+PATTERN_PARTS = 8
+
 LIME_SCHEMA = ("row_id long, class_id int, class_rank int, rank int, feature string, condition string, "
                "weight double, intercept double, local_prediction double, model_score double")
 
 
-def lime_explanations(spark: SparkSession, root: str, top_labels: int = 1, k: int = 5) -> DataFrame:
-    """Tabular LIME rules for the ``top_labels`` likeliest forest classes of every flow.
+def lime_explanations(spark: SparkSession, root: str, top_labels: int = 1, k: int = 5,
+                      rows: DataFrame | None = None) -> DataFrame:
+    """Tabular LIME rules for the ``top_labels`` likeliest forest classes of every flow, or of those in
+    ``rows`` (row_id).
 
     Rows are grouped by their bin pattern (which bin each feature falls in); the weighted normal
     equations of the shared samples are built once per distinct pattern, then each row adds its
     own sample and solves a small ridge system.
     """
     names, x = _context(spark, root)
+    x = x if rows is None else x.join(rows, "row_id", "left_semi")
     forest = standins.load_forest(spark, root, names)
     lime = _binned_lime(spark, root, names)
     sample_scores = forest.predict(lime.sample_values)
@@ -288,7 +294,9 @@ def lime_explanations(spark: SparkSession, root: str, top_labels: int = 1, k: in
         return {"pattern": pats, "a": np.array(a_out), "b": np.array(b_out)}
 
     eqs = map_batches(distinct, equations_kernel, "pattern array<double>, a array<double>, b array<double>")
-    joined = with_pattern.join(eqs, "pattern")
+    # Many flows share the commonest patterns, so each pattern's flows are dealt out to several tasks.
+    parts = eqs.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PATTERN_PARTS - 1))))
+    joined = with_pattern.withColumn("_part", F.pmod(F.hash("row_id"), F.lit(PATTERN_PARTS))).join(parts, ["pattern", "_part"])
 
     def solve_kernel(batch):
         xb, ids = batch["features"], batch["row_id"]
@@ -338,30 +346,73 @@ def global_importance(spark: SparkSession, root: str) -> DataFrame:
     return summaries.global_importance(tree_shap(spark, root), lab_flows.top15(spark, root))
 
 
-def beeswarm_table(spark: SparkSession, root: str, class_id: int = 3) -> DataFrame:
-    """Binned attribution against feature value for one class (default Dos/Ddos) over all flows."""
-    attr = tree_shap_all_classes(spark, root).where(F.col("class_id") == class_id)
-    return summaries.beeswarm(attr, lab_flows.top15(spark, root))
+def beeswarm_table(spark: SparkSession, root: str, class_id: int = 3, bins: int = 10) -> DataFrame:
+    """Binned attribution against feature value for one class (default Dos/Ddos) over all flows.
+
+    Tasks send on one row per feature and bin, not one per flow.
+    """
+    names, x = _context(spark, root)
+    explainer, d = PathShap(standins.load_forest(spark, root, names)), len(names)
+    column = lambda i: F.element_at("features", i + 1)
+    limits = x.agg(*[f(column(i)) for f in (F.min, F.max) for i in range(d)]).first()
+    low, high = np.array([v or 0.0 for v in limits]).reshape(2, d)
+
+    def kernel(batch):
+        xb, phi = batch["features"], explainer.values(batch["features"])[:, :, class_id]
+        width = np.where(high > low, high - low, 1.0)
+        place = np.minimum(np.floor(bins * (xb - low) / width), bins - 1).astype(int) + bins * np.arange(d)
+        place, phi = place.reshape(-1), phi.reshape(-1)
+        least, most = np.full(d * bins, np.inf), np.full(d * bins, -np.inf)
+        np.minimum.at(least, place, phi)
+        np.maximum.at(most, place, phi)
+        rows = np.bincount(place, minlength=d * bins)
+        own = np.flatnonzero(rows)
+        return {"feature": np.array(names, dtype=object)[own // bins], "bin": own % bins + 1, "rows": rows[own],
+                "total": np.bincount(place, phi, d * bins)[own], "size": np.bincount(place, np.abs(phi), d * bins)[own],
+                "least": least[own], "most": most[own]}
+
+    return summaries.beeswarm(map_batches(x, kernel, "feature string, bin int, rows long, total double, size double, "
+                                          "least double, most double", columns=["row_id", "features"]), names)
+
+
+def _laid_out(spark: SparkSession, root: str, schema: str, layout, rows: DataFrame | None = None) -> DataFrame:
+    """Explain the predicted class of every flow, or of those in ``rows`` (row_id), and lay the results out.
+
+    ``layout(ids, phi, base, names)`` gets a block's attributions and base values.
+    """
+    names, x = _context(spark, root)
+    forest = standins.load_forest(spark, root, names)
+    explainer = PathShap(forest)
+
+    def kernel(batch):
+        at, cls = np.arange(len(batch["row_id"])), np.argmax(forest.predict(batch["features"]), axis=1)
+        return layout(batch["row_id"], explainer.values(batch["features"])[at, :, cls], explainer.base[cls], names)
+
+    chosen = x if rows is None else x.join(rows, "row_id", "left_semi")
+    return map_batches(chosen, kernel, schema, columns=["row_id", "features"])
 
 
 def collapse_classes(spark: SparkSession, root: str) -> DataFrame:
     """Absolute and signed mean over the seven classes per flow and feature."""
-    return summaries.collapse_classes(tree_shap_all_classes(spark, root))
+    names, x = _context(spark, root)
+    explainer = PathShap(standins.load_forest(spark, root, names))
+    return map_batches(x, lambda batch: layouts.collapsed(batch["row_id"], explainer.values(batch["features"]), names),
+                       layouts.COLLAPSED, columns=["row_id", "features"])
 
 
-def waterfall_table(spark: SparkSession, root: str) -> DataFrame:
+def waterfall_table(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Waterfall steps from base value to predicted score: nine features, the rest merged."""
-    return summaries.waterfall(tree_shap(spark, root), lab_flows.top15(spark, root))
+    return _laid_out(spark, root, layouts.WATERFALL, layouts.waterfall, rows)
 
 
 def force_table(spark: SparkSession, root: str) -> DataFrame:
     """Forces pushing each flow's score up and down from the base value."""
-    return summaries.force(tree_shap(spark, root), lab_flows.top15(spark, root))
+    return _laid_out(spark, root, layouts.FORCE, layouts.force)
 
 
 def clip_attributions(spark: SparkSession, root: str) -> DataFrame:
     """Absolute attributions clipped at each flow's 0.5th and 99.5th percentiles."""
-    return summaries.clip(tree_shap(spark, root))
+    return _laid_out(spark, root, layouts.CLIPPED, lambda ids, phi, base, names: layouts.clipped(ids, phi, names))
 
 
 def forest_global_explanation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -540,8 +591,8 @@ def local_explanation_report(spark: SparkSession, root: str, position: int = 1)
     """One flow (by default the first in shuffled order): its Shapley waterfall steps and the
     strongest surrogate rules of its three likeliest classes, as one table."""
     chosen = lab_flows.shuffle_rows(spark, root).where(F.col("position") == position).select("row_id")
-    steps = waterfall_table(spark, root).join(chosen, "row_id")
-    rules = lime_explanations(spark, root, top_labels=3, k=5).join(chosen, "row_id")
+    steps = waterfall_table(spark, root, chosen)
+    rules = lime_explanations(spark, root, top_labels=3, k=5, rows=chosen)
     shap_rows = steps.select("row_id", F.lit("waterfall").alias("section"), F.lit(None).cast("int").alias("class_id"),
                              F.col("step").alias("position"), "feature", F.lit(None).cast("string").alias("condition"),
                              F.col("attribution").alias("value"), "start", "end")
