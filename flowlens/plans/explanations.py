@@ -275,6 +275,7 @@ def lime_explanations(spark: SparkSession, root: str, top_labels: int = 1, k: in
     lime = _binned_lime(spark, root, names)
     sample_scores = forest.predict(lime.sample_values)
     d, kc = len(names), forest.n_classes
+    conditions = np.array([[_condition(name, b, lime.edges[j]) for b in range(4)] for j, name in enumerate(names)], dtype=object)
 
     def patterns_kernel(batch):
         return {"row_id": batch["row_id"], "features": batch["features"],
@@ -299,31 +300,19 @@ def lime_explanations(spark: SparkSession, root: str, top_labels: int = 1, k: in
     joined = with_pattern.withColumn("_part", F.pmod(F.hash("row_id"), F.lit(PATTERN_PARTS))).join(parts, ["pattern", "_part"])
 
     def solve_kernel(batch):
-        xb, ids = batch["features"], batch["row_id"]
-        probs = forest.predict(xb)
-        bins = batch["pattern"].astype(np.int64)
-        out = {c: [] for c in ("row_id", "class_id", "class_rank", "rank", "feature", "condition", "weight",
-                               "intercept", "local_prediction", "model_score")}
-        for r in range(len(ids)):
-            a = batch["a"][r].reshape(d + 1, d + 1)
-            b = batch["b"][r].reshape(d + 1, kc)
-            order = np.argsort(-probs[r], kind="stable")[:top_labels]
-            for cr, c in enumerate(order):
-                feats, weights, icpt, local = lime.explain(a, b, probs[r], int(c), k)
-                ranked = np.argsort(-np.abs(weights), kind="stable")
-                for pos, j in enumerate(ranked):
-                    f = int(feats[j])
-                    out["row_id"].append(ids[r])
-                    out["class_id"].append(int(c))
-                    out["class_rank"].append(cr + 1)
-                    out["rank"].append(pos + 1)
-                    out["feature"].append(names[f])
-                    out["condition"].append(_condition(names[f], int(bins[r, f]), lime.edges[f]))
-                    out["weight"].append(float(weights[j]))
-                    out["intercept"].append(icpt)
-                    out["local_prediction"].append(local)
-                    out["model_score"].append(float(probs[r, c]))
-        return out
+        n, probs, bins = len(batch["row_id"]), forest.predict(batch["features"]), batch["pattern"].astype(np.int64)
+        a, b, at = batch["a"].reshape(n, d + 1, d + 1), batch["b"].reshape(n, d + 1, kc), np.arange(n)
+        likeliest, found = np.argsort(-probs, axis=1, kind="stable")[:, :top_labels], []
+        for rank, cls in enumerate(likeliest.T):
+            features, weights, intercept, local = lime.explain(a, b[at, :, cls], probs[at, cls], k)
+            wide, kept = lambda v: np.repeat(v, features.shape[1]), features.reshape(-1)
+            found.append({
+                "row_id": wide(batch["row_id"]), "class_id": wide(cls), "class_rank": np.full(len(kept), rank + 1),
+                "rank": np.tile(np.arange(1, features.shape[1] + 1), n), "feature": np.array(names, dtype=object)[kept],
+                "condition": conditions[kept, np.take_along_axis(bins, features, 1).reshape(-1)],
+                "weight": weights.reshape(-1), "intercept": wide(intercept), "local_prediction": wide(local),
+                "model_score": wide(probs[at, cls])})
+        return {c: np.concatenate([part[c] for part in found]) for c in found[0]}
 
     return map_batches(joined, solve_kernel, LIME_SCHEMA, columns=["row_id", "features", "pattern", "a", "b"])
 
