@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.batches import map_texts
-from flowlens.llm.labels import bounded_sample, remainder
+from flowlens.llm.labels import remainder
+from flowlens.session import broadcast_if_small
 from flowlens.sources.tables import read_table
 
 WORD = regex.compile(r"\p{L}+")
 # Character runs that describe a word, which is padded by one space on either side.
 RUN_LENGTHS = (1, 2, 3, 4)
-# The model is fitted on so many labelled documents at most, and keeps so many runs per language.
-SAMPLE_DOCUMENTS, MAX_RUNS = 5_000, 40_000
+# The model is fitted on so many labelled documents of each language at most, and keeps so many runs in all.
+LANGUAGE_DOCUMENTS, MAX_RUNS = 2_500, 160_000
 # In units of a word's log-likelihood per character run; a lone foreign word can't pay for two switches.
 SWITCH_PENALTY = 6.0
 # Word scores remembered per Python worker; beyond it the memory starts afresh.
@@ -114,9 +115,17 @@ def _runs(word: str, size: int) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(word) - (size - 1)), lambda i: F.substring(word, i, size))
 
 
-def fit_language_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Learn from documents with text and lang; about ``sample`` of them at most."""
-    chosen = bounded_sample(docs.select("text", "lang").dropna(), "text", sample)
+def sample_languages(docs: DataFrame, size: int) -> DataFrame:
+    """text and lang of about ``size`` documents per language at most, so rare languages are learned too."""
+    known = docs.select("text", "lang").dropna()
+    shares = docs.select("lang").dropna().groupBy("lang").agg((F.lit(1_000_000 * size) / F.count("*")).alias("share"))
+    return (known.join(broadcast_if_small(shares), "lang")
+            .where(F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) < F.col("share")).drop("share"))
+
+
+def fit_language_model(docs: DataFrame, sample: int = LANGUAGE_DOCUMENTS) -> LanguageModel:
+    """Learn from documents with text and lang; about ``sample`` of each language at most."""
+    chosen = sample_languages(docs, sample)
     words = (chosen.select("lang", F.explode(F.split(F.lower("text"), "[^\\p{L}]+")).alias("word")).where("word != ''")
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
     words = words.select("lang", "n", F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"))
@@ -127,7 +136,7 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Langu
     if not languages:
         return LanguageModel([UNKNOWN], {}, np.zeros((1, 1)), {})
     total = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in languages), F.lit(0))
-    rows = counted.orderBy(total.desc(), "run").limit(MAX_RUNS * len(languages)).collect()
+    rows = counted.orderBy(total.desc(), "run").limit(MAX_RUNS).collect()
     counts = np.array([[v or 0 for v in r[1:]] for r in rows], float) + 0.5
     logs = np.log(counts / counts.sum(axis=0))
     scripts: dict[str, np.ndarray] = {}

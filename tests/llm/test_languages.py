@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.llm.languages import best_paths, document_languages, fit_language_model, identify_languages
+from flowlens.llm.languages import best_paths, document_languages, fit_language_model, identify_languages, sample_languages
 
 # Invented sample sentences.
 ENGLISH = "the weather is nice and they should walk with their friends through the old town this morning"
@@ -35,6 +35,13 @@ def test_spans_of_mixed_text(documents, model):
     assert [r.score for r in rows[2:5]] == [0, 0, 0] and rows[1].score < 1
 
 
+def test_rare_languages_are_sampled_whole(spark):
+    rows = [(f"text {i}", "en" if i % 100 else "is") for i in range(4000)] + [(None, "en"), ("x", None)]
+    found = {r.lang: r["count"] for r in sample_languages(spark.createDataFrame(rows, "text string, lang string"), 200)
+             .groupBy("lang").count().collect()}
+    assert found["is"] == 40 and 140 < found["en"] < 260
+
+
 def test_without_labels_or_rows(spark, documents):
     model = fit_language_model(spark.createDataFrame([], "text string, lang string"))
     assert identify_languages(documents([(1, "some words")]), model).first().lang == "und"
