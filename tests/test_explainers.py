@@ -144,6 +144,23 @@ def test_deeplift_sums_to_logit_difference():
 
 def test_guided_and_deconv_without_hidden_layer_equal_gradient():
     lin = DenseNet([np.array([[2.0, -3.0], [0.0, 0.0]])], [np.array([1.0, 0.0])], ["softmax"])
+def test_network_keeps_each_units_values_together():
+    net, x = _net(), np.random.default_rng(5).random((6, 4))
+    pre, probs = net.forward(x)
+    assert all(z.flags.f_contiguous for z in [*pre, probs, net.gradient(x, np.zeros(6, int))])
+
+
+@pytest.mark.parametrize("layers", [1, 3])
+def test_masked_scores_equal_predictions_of_masked_rows(layers):
+    net, rng = _net(), np.random.default_rng(7)
+    if layers == 1:
+        net = DenseNet([rng.normal(size=(3, 4))], [rng.normal(size=3)], ["softmax"])
+    x, masks, baseline, cls = rng.random((5, 4)), rng.integers(0, 2, (9, 4)), rng.random(4), np.array([0, 1, 2, 0, 1])
+    for origin in (None, baseline):
+        want = [net.predict(np.where(masks == 1, row, 0.0 if origin is None else origin))[:, c] for row, c in zip(x, cls)]
+        assert np.allclose(net.masked_scores(x, cls, masks, origin), want, atol=1e-14)
+
+
     x = np.array([[1.0, 2.0]])
     cls = np.array([0])
     g = lin.gradient(x, cls)
