@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from flowlens.explain import gradients as grad
+from flowlens.explain import quality, trees
 from flowlens.explain.surrogates import CoalitionShap
 from flowlens.explain.trees import PathShap, interventional_values
 from flowlens.models import training
@@ -113,6 +114,30 @@ def test_interventional_equals_brute_force():
         assert abs(base[r] - game(set())) < 1e-12
 
 
+def test_leaf_games_are_solved_per_pattern_not_per_row(monkeypatch):
+    forest, rng = _random_forest(seed=3), np.random.default_rng(4)
+    x, refs, cls = rng.random((500, 5)), rng.random((20, 5)), rng.integers(0, 3, 500)
+    solved, solve = [], trees._path_games
+    monkeypatch.setattr(trees, "_path_games", lambda x_in, b_in: solved.append(x_in.shape) or solve(x_in, b_in))
+    phi, _ = interventional_values(forest, x, refs, cls)
+    assert all(patterns <= 2 ** p for patterns, p in solved)
+    few = np.vstack([interventional_values(forest, x[i:i + 1], refs, cls[i:i + 1])[0] for i in range(20)])
+    assert np.allclose(phi[:20], few, atol=1e-14)
+
+
+def test_fidelity_scores_subsets_once_for_all_explanations():
+    forest, rng = _random_forest(), np.random.default_rng(6)
+    x, ids, scored = rng.random((30, 5)), np.arange(30), []
+    predict = lambda rows: scored.append(len(rows)) or forest.predict(rows)
+    cls = forest.predict(x).argmax(axis=1)
+    dropped = quality.subset_drops(predict, x, cls, ids)
+    probes = sum(scored)
+    for attr in (rng.random((30, 5)), rng.random((30, 5))):
+        shared = quality.batch_scores(predict, x, cls, ids, attr, None, ("mu_fidelity",), dropped)
+        assert sum(scored) == probes
+        assert shared == quality.batch_scores(forest.predict, x, cls, ids, attr, None, ("mu_fidelity",))
+
+
 def _net(seed=0):
     rng = np.random.default_rng(seed)
     return DenseNet([rng.normal(size=(6, 4)), rng.normal(size=(5, 6)), rng.normal(size=(3, 5))],
