@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from flowlens.explain.surrogates import BinnedLime, MaskLime, truncated_normal
+from flowlens.plans import explanations
 
 
 def test_draws_are_truncated_not_heaped():
@@ -32,3 +33,9 @@ def test_mask_surrogate_finds_a_linear_model():
     true, x = np.array([0.5, -0.3, 0.2, 0.0]), np.array([[1.0, 2.0, 3.0, 4.0]])
     got = MaskLime(4).values(lambda rows: (rows @ true)[:, None], x, np.zeros(1, int))
     assert got[0] == pytest.approx(true * x[0], abs=0.05)
+
+
+def test_equations_of_a_pattern_are_not_shuffled(spark, small):
+    # a pattern's equations take far more room than its rows, so they are built where the rows meet
+    plan = explanations.lime_tabular(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan.split("Repartition")[0] and plan.count("Repartition") >= 1
