@@ -35,6 +35,18 @@ def test_knn_with_fewer_rows_than_neighbours(spark):
         assert np.allclose(row.probability, [1 / 3, 2 / 3])
 
 
+def test_rows_meet_only_groups_across_a_near_border(spark):
+    # made-up points on a line: every group reaches far, but only its neighbours' borders are near
+    points = [(i, 0, [float(i), 0.0]) for i in range(400)] + [(1000 + i, 0, [float(i), 300.0 * (i % 2)]) for i in range(400)]
+    train = spark.createDataFrame(points, "row_id long, label_id int, features array<double>")
+    index = neighbours._Index(train, 5, 40)
+    own = index.own_groups(train)
+    bounded = own.selectExpr("*", "4D as bound")
+    assert index.other_groups(bounded).count() < 0.5 * len(points)
+    wide = index.other_groups(own.selectExpr("*", "double('inf') as bound"))
+    assert wide.count() == len(points) * (np.sum(index.sizes > 0) - 1)
+
+
 def test_layout_is_a_permutation_and_improves_cost():
     rng = np.random.default_rng(1)
     d = 16
