@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from flowlens.operators.clean import repair_label, scale_by_max, standardize_expr, population_stats
+from flowlens.plans import lab_flows
 
 
 def test_label_repair(spark):
@@ -30,3 +31,16 @@ def test_standardize_worked_case(spark):
     rows = df.select(standardize_expr(F.col("a"), *stats["a"]).alias("a"),
                      standardize_expr(F.col("b"), *stats["b"]).alias("b")).collect()
     assert [r["a"] for r in rows] == [-1.0, 1.0] and [r["b"] for r in rows] == [0.0, 0.0]
+
+
+def test_vector_digest_tells_vectors_apart(spark):
+    rows = [(0.0, 5.0, 1), (-0.0, 5.0, 1), (None, 5.0, 1), (5.0, None, 1), (0.1, 5.0, 1), (0.1 + 2e-17, 5.0, 1), (0.1, 5.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c long")
+    digests = [bytes(r[0]) for r in df.select(lab_flows.vector_digest(df, ["a", "b", "c"])).collect()]
+    same = [[i for i, other in enumerate(digests) if other == d] for d in digests]
+    assert same == [[0, 1], [0, 1], [2], [3], [4], [5], [6]]
+
+
+def test_duplicates_are_grouped_without_their_values(spark, small):
+    plan = lab_flows.drop_duplicate_flows(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "flow_duration" not in plan.split("Aggregate [")[1].split("]")[0]
