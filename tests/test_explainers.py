@@ -6,7 +6,7 @@ import pytest
 
 from flowlens.explain import gradients as grad
 from flowlens.explain import quality, trees
-from flowlens.explain.surrogates import CoalitionShap
+from flowlens.explain.surrogates import CoalitionShap, MaskLime
 from flowlens.explain.trees import PathShap, interventional_values
 from flowlens.models import training
 from flowlens.models.standins import DenseNet, TreeEnsemble, load_saved_forest
@@ -161,6 +161,35 @@ def test_masked_scores_equal_predictions_of_masked_rows(layers):
         assert np.allclose(net.masked_scores(x, cls, masks, origin), want, atol=1e-14)
 
 
+def test_noise_methods_share_their_gradients(monkeypatch):
+    net, rng, probes = _net(), np.random.default_rng(8), []
+    x, cls, ids = rng.random((3, 4)), np.array([0, 1, 2]), np.arange(3)
+    alone = {name: method(net, x, cls, ids) for name, method in grad.NOISE_METHODS.items()}
+    exact = DenseNet.gradient
+    monkeypatch.setattr(DenseNet, "gradient", lambda self, rows, c: probes.append(len(rows)) or exact(self, rows, c))
+    together = grad.noise_attributions(net, x, cls, ids)
+    assert sum(probes) == 3 * 1000
+    assert all(np.allclose(together[name], alone[name], rtol=1e-12) for name in alone)
+
+
+def test_repeated_coalitions_are_scored_once(monkeypatch):
+    net, rng, scored = _net(), np.random.default_rng(9), []
+    shap, x, cls, zero = CoalitionShap(4, samples=64), rng.random((5, 4)), np.array([0, 1, 2, 0, 1]), np.zeros(4)
+    exact = DenseNet.masked_scores
+    monkeypatch.setattr(DenseNet, "masked_scores", lambda self, x, cls, masks, origin: scored.append(len(masks)) or exact(self, x, cls, masks, origin))
+    phi, _ = shap.of_network(net, x, cls, zero)
+    assert scored == [len(np.unique(shap.z, axis=0))] and scored[0] < 64
+    assert np.allclose(phi, shap.values(net.predict, x, cls, zero)[0], atol=1e-13)
+
+
+def test_single_precision_barely_moves_mask_surrogates():
+    net, rng = _net(), np.random.default_rng(10)
+    x, cls, lime = rng.random((20, 4)), rng.integers(0, 3, 20), MaskLime(4)
+    quick = net.in_single_precision()
+    assert quick.masked_scores(x, cls, lime.masks).dtype == np.float32
+    assert np.allclose(lime.of_network(quick, x, cls), lime.of_network(net, x, cls), atol=2e-6)
+
+
 def test_gradient_matches_finite_differences():
     net = _net()
     x = np.random.default_rng(5).random((6, 4))
