@@ -269,7 +269,8 @@ def lime_explanations(spark: SparkSession, root: str, top_labels: int = 1, k: in
 
     Rows are grouped by their bin pattern (which bin each feature falls in); the weighted normal
     equations of the shared samples are built where a pattern's rows meet, then each row adds its
-    own sample and solves a small ridge system.
+    own sample and solves a small ridge system. Of a row, only its pattern and the scores to explain
+    move there.
     """
     names, x = _context(spark, root)
     x = x if rows is None else x.join(rows, "row_id", "left_semi")
@@ -279,38 +280,44 @@ def lime_explanations(spark: SparkSession, root: str, top_labels: int = 1, k: in
     d = len(names)
     conditions = [_condition(name, b, lime.edges[j]) for j, name in enumerate(names) for b in range(4)]
 
-    place = 4 ** np.arange(d)
+    place, ranks = 4 ** np.arange(d), range(min(top_labels, forest.n_classes))
 
     def patterns_kernel(batch):
-        return {"row_id": batch["row_id"], "features": batch["features"], "pattern": lime.bins_of(batch["features"]) @ place}
+        probs = forest.predict(batch["features"])
+        likeliest = np.argsort(-probs, axis=1, kind="stable")
+        scored = {"row_id": batch["row_id"], "pattern": lime.bins_of(batch["features"]) @ place}
+        for rank in ranks:
+            scored |= {f"class_{rank}": likeliest[:, rank], f"score_{rank}": probs[np.arange(len(probs)), likeliest[:, rank]]}
+        return scored
 
     # Flows of one pattern meet in few batches, each of which builds the pattern's equations itself. Many
     # flows share the commonest patterns, so these are dealt out to several tasks.
-    with_pattern = map_batches(x, patterns_kernel, "row_id long, features array<double>, pattern long",
-                               columns=["row_id", "features"])
+    with_pattern = map_batches(x, patterns_kernel, ", ".join(
+        ["row_id long, pattern long", *[f"class_{rank} int, score_{rank} double" for rank in ranks]]), columns=["row_id", "features"])
     tasks = max(x.rdd.getNumPartitions(), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     dealt = with_pattern.repartition(tasks, "pattern", F.pmod(F.hash("row_id"), F.lit(PATTERN_PARTS))).sortWithinPartitions("pattern")
 
     def solve_kernel(batch):
-        n, probs = len(batch["row_id"]), forest.predict(batch["features"])
+        n = len(batch["row_id"])
         patterns, of = np.unique(batch["pattern"], return_inverse=True)
         patterns = patterns[:, None] // place % 4
         a, b = (np.array(part)[of] for part in zip(*[lime.normal_equations(p, sample_scores) for p in patterns]))
         bins, at = patterns[of], np.arange(n)
-        likeliest, found = np.argsort(-probs, axis=1, kind="stable")[:, :top_labels], []
-        for rank, cls in enumerate(likeliest.T):
-            features, weights, intercept, local = lime.explain(a, b[at, :, cls], probs[at, cls], k)
+        found = []
+        for rank in ranks:
+            cls, score = batch[f"class_{rank}"], batch[f"score_{rank}"]
+            features, weights, intercept, local = lime.explain(a, b[at, :, cls], score, k)
             wide, kept = lambda v: np.repeat(v, features.shape[1]), features.reshape(-1)
             found.append({
                 "row_id": wide(batch["row_id"]), "class_id": wide(cls), "class_rank": np.full(len(kept), rank + 1),
                 "rank": np.tile(np.arange(1, features.shape[1] + 1), n), "feature": kept,
                 "condition": 4 * kept + np.take_along_axis(bins, features, 1).reshape(-1),
                 "weight": weights.reshape(-1), "intercept": wide(intercept), "local_prediction": wide(local),
-                "model_score": wide(probs[at, cls])})
+                "model_score": wide(score)})
         table = {c: np.concatenate([part[c] for part in found]) for c in found[0]}
         return table | {c: pa.array(texts).take(pa.array(table[c])) for c, texts in (("feature", names), ("condition", conditions))}
 
-    return map_batches(dealt, solve_kernel, LIME_SCHEMA, columns=["row_id", "features", "pattern"])
+    return map_batches(dealt, solve_kernel, LIME_SCHEMA)
 
 
 def lime_tabular(spark: SparkSession, root: str) -> DataFrame:
