@@ -33,7 +33,7 @@ def name_connection_attacks(spark: SparkSession, root: str, trees: int = 100, de
     columns = [(json.dumps(kdd.feature_names(spark, root)),)]
     spark.createDataFrame(columns, "value string").write.text(f"{out}/columns")
     names = F.array(*[F.lit(families.get(c)) for c in range(classes)])
-    scored = tr.stacked_scores(models, test, classes, normalise=False)
+    scored = tr.stacked_scores(models, test)
     scores = [F.col("scores")[c].alias(families[c].lower()) for c in sorted(families)]
     return scored.select(F.col("row_id").alias("line_id"), F.get(names, F.col("label_id")).alias("actual_class"),
                          F.get(names, F.col("prediction")).alias("predicted_class"), *scores)
